@@ -1,0 +1,8 @@
+"""Incremental loading.
+
+Every workload in this library is bounded: tables are read whole and each job
+writes a new snapshot. Incremental graph loads are expressed as snapshot merges
+(``relgraph.operators.property_graph``), which are idempotent, so a stream of
+deliveries can be applied batch by batch with ``foreachBatch`` calling the same
+merge functions.
+"""
