@@ -214,7 +214,7 @@ WITH s AS (SELECT kvnr, icd,
                        ELSE lower(substring(regexp_replace(icd, '^\\s+|\\s+$', '', 'g'), 1, 1)) END AS letter
            FROM hospital_stays)
 SELECT kvnr, icd,
-       list_transform(range(26), i -> CASE WHEN length(letter) = 1
+       list_transform(range(26), lambda i: CASE WHEN length(letter) = 1
                                            AND instr('abcdefghijklmnopqrstuvwxyz', letter) - 1 = i
                                            THEN 1.0 ELSE 0.0 END) AS vec
 FROM s
@@ -237,11 +237,12 @@ WITH s AS (SELECT kvnr,
                   CASE WHEN regexp_replace(icd, '^\\s+|\\s+$', '', 'g') = '' THEN NULL
                        ELSE lower(substring(regexp_replace(icd, '^\\s+|\\s+$', '', 'g'), 1, 1)) END AS letter
            FROM hospital_stays),
-m AS (SELECT DISTINCT kvnr FROM members)
-SELECT m.kvnr,
-       list_transform(range(26), i -> CAST((SELECT count(*) FROM s
-            WHERE s.kvnr = m.kvnr AND s.letter = chr(97 + CAST(i AS INTEGER))) AS BIGINT)) AS counts
-FROM m
+c AS (SELECT kvnr, letter, count(*) AS n FROM s GROUP BY kvnr, letter),
+m AS (SELECT DISTINCT kvnr FROM members),
+g AS (SELECT m.kvnr, i, coalesce(c.n, 0) AS n
+      FROM m CROSS JOIN range(26) r(i)
+      LEFT JOIN c ON c.kvnr = m.kvnr AND c.letter = chr(CAST(97 + i AS INTEGER)))
+SELECT kvnr, list(CAST(n AS BIGINT) ORDER BY i) AS counts FROM g GROUP BY kvnr
 """
 
 
