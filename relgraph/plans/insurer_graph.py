@@ -306,24 +306,26 @@ def remap_edge_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return remap_edges(snap.edges, members_map, diag_map)
 
 
-def subgraph_rows(spark: SparkSession, t: Tables, split: str = "train") -> DataFrame:
-    """Per member of ``split``: its member row (local id 0, x = [age]) and one row per
-    linked diagnosis node (local ids 0..k-1, x = 26 letter indicators + scaled stay days)."""
+def subgraph_rows(spark: SparkSession, t: Tables, split: str | None = "train") -> DataFrame:
+    """Per member of ``split`` (all members when None): its member row (local id 0,
+    x = [age]) and one row per linked diagnosis node (local ids 0..k-1, x = 26 letter
+    indicators + scaled stay days). Every row carries the member's label and split."""
     feats = member_features(t)
     scale = stay_day_scale(enriched_stays(t))
     snap = stored_graph(spark, t.data_dir)
-    seeds = feats.where(F.col("mode") == split).select("kvnr", "age", "label")
+    seeds = feats if split is None else feats.where(F.col("mode") == split)
+    seeds = seeds.select("kvnr", "age", "label", "mode")
     member = seeds.select(F.col("kvnr").alias("graph_id"), F.lit("member").alias("node_type"),
                           F.lit(0).cast("long").alias("local_id"), F.array(F.col("age")).alias("x"),
                           "label", F.lit(None).cast("string").alias("icd"),
-                          F.lit(None).cast("long").alias("stay_days"))
-    diag = snap.edges.join(seeds.select("kvnr", "label"), on="kvnr", how="inner")
+                          F.lit(None).cast("long").alias("stay_days"), "mode")
+    diag = snap.edges.join(seeds.select("kvnr", "label", "mode"), on="kvnr", how="inner")
     diag = number_rows(diag, "local_id", [row_key(*[F.col(c) for c in DIAGNOSIS_KEY]), *[F.col(c) for c in DIAGNOSIS_KEY]],
                        group=["kvnr"])
     scaled = F.col("stay_days").cast("double") / F.lit(scale) if scale else F.col("stay_days").cast("double")
     diag = diag.select(F.col("kvnr").alias("graph_id"), F.lit("diagnosis").alias("node_type"), "local_id",
                        F.concat(letter_indicator(F.col("letter")), F.array(scaled)).alias("x"),
-                       "label", "icd", "stay_days")
+                       "label", "icd", "stay_days", "mode")
     return member.unionByName(diag)
 
 
