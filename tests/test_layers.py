@@ -93,14 +93,14 @@ def _residual_numpy(params, xm, diags):
         mh = (params[f"{k}.rev.lin_rel.weight"] @ d.sum(axis=0) if len(d) else 0) + params[f"{k}.rev.lin_rel.bias"] \
             + params[f"{k}.rev.lin_root.weight"] @ m
         dh = np.array([params[f"{k}.fwd.lin_rel.weight"] @ m + params[f"{k}.fwd.lin_rel.bias"]
-                       + params[f"{k}.fwd.lin_root.weight"] @ row for row in d]).reshape(len(d), -1)
+                       + params[f"{k}.fwd.lin_root.weight"] @ row for row in d]).reshape(len(d), 4)
 
         def fin(h, x, t):
             y = params[f"bn.{t}.weight"] * (h - params[f"bn.{t}.running_mean"]) / np.sqrt(
                 params[f"bn.{t}.running_var"] + 1e-5) + params[f"bn.{t}.bias"]
             return x + leaky_relu(y)
         m = fin(mh, m, "member")
-        d = np.array([fin(h, x, "diagnosis") for h, x in zip(dh, d)]).reshape(len(d), -1)
+        d = np.array([fin(h, x, "diagnosis") for h, x in zip(dh, d)]).reshape(len(d), 4)
     parts = [np.concatenate([m, m, m])]
     parts.append(np.concatenate([d.mean(0), d.min(0), d.max(0)]) if len(d) else np.zeros(3 * len(m)))
     r = np.max(parts, axis=0)
