@@ -8,13 +8,9 @@ from relgraph.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", app_name="relgraph-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g"})
+    extra = {"spark.driver.memory": "4g", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="relgraph-tests-")}
+    session = build_session(master="local[4]", app_name="relgraph-tests", shuffle_partitions=8, extra=extra)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="relgraph-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
