@@ -25,6 +25,33 @@ def fit_vocabulary(df: DataFrame, col: str) -> list:
     return sorted(values)
 
 
+def fit_vocabularies(df: DataFrame, cols: list[str]) -> dict[str, list]:
+    """``fit_vocabulary`` for several columns in one pass (each column's distinct values
+    are gathered by a partial ``collect_set``; each must stay under ``MAX_CATEGORIES``)."""
+    sizes = df.agg(*[F.count_distinct(c).alias(c) for c in cols]).first()
+    for c in cols:
+        if sizes[c] > MAX_CATEGORIES:
+            raise ValueError(f"{c} has more than {MAX_CATEGORIES} categories; encode it by a join")
+    row = df.agg(*[F.collect_set(c).alias(c) for c in cols]).first()
+    out = {}
+    for c in cols:
+        values = list(row[c] or [])
+        out[c] = sorted(values, key=lambda s: s.encode("utf-8")) if values and isinstance(values[0], str) \
+            else sorted(values)
+    return out
+
+
+def fit_standards(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
+    """``fit_standard`` for several columns in one pass."""
+    row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
+    out = {}
+    for c in cols:
+        mean = row[f"m_{c}"] if row[f"m_{c}"] is not None else 0.0
+        sd = row[f"s_{c}"] if row[f"s_{c}"] else 1.0
+        out[c] = (float(mean), float(sd))
+    return out
+
+
 def rank_code(col: Column, vocabulary: list, null_rank: bool = True) -> Column:
     """0-based rank of the value in ``vocabulary``; null gets len(vocabulary) when
     ``null_rank`` (else null); values outside the vocabulary give null."""

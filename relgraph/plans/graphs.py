@@ -21,7 +21,7 @@ from relgraph.operators.graph import (Graph, check_constant_width, collate, dang
                                       ego_subgraphs, foreign_key_edges, mark_dangling, metadata,
                                       node_table, number_nodes, to_homogeneous, to_undirected)
 from relgraph.operators.ids import fixed_batches
-from relgraph.sources.storage import new_path, write_parquet
+from relgraph.sources.storage import materialize, new_path, write_parquet
 from relgraph.sources.tables import Tables
 
 TOY_SPEC = {
@@ -78,13 +78,14 @@ class _Context:
 
 
 def _toy_persons(ctx: _Context) -> DataFrame:
+    """Person rows, written once: the event encoders are fitted against them."""
     from relgraph.plans.toy import person_nodes
-    return ctx.get("persons", lambda: person_nodes(ctx.tables))
+    return ctx.get("persons", lambda: materialize(person_nodes(ctx.tables), "toy_persons"))
 
 
 def _toy_events(ctx: _Context) -> DataFrame:
     from relgraph.plans.toy import event_nodes
-    return ctx.get("events", lambda: event_nodes(ctx.tables, _toy_persons(ctx)))
+    return ctx.get("events", lambda: materialize(event_nodes(ctx.tables, _toy_persons(ctx)), "toy_events"))
 
 
 def _toy_person(ctx: _Context) -> DataFrame:
@@ -107,13 +108,13 @@ def _loan_tables(ctx: _Context) -> dict:
 def _loan(ctx: _Context) -> DataFrame:
     t = _loan_tables(ctx)["loan"]
     return t.select(F.col("node_id").alias("id"), F.col("x").cast("array<float>").alias("x"),
-                    F.col("y").cast("float").alias("y"), "loan_id", "split", "label")
+                    F.col("y").cast("float").alias("y"), "loan_id", "split", "label", "account_id", "granted_on")
 
 
 def _trans(ctx: _Context) -> DataFrame:
     t = _loan_tables(ctx)["trans"]
     return t.select(F.col("node_id").alias("id"), F.col("x").cast("array<float>").alias("x"),
-                    F.col("y").cast("float").alias("y"), "trans_id", "account_id")
+                    F.col("y").cast("float").alias("y"), "trans_id", "account_id", "trans_date")
 
 
 NODE_BUILDERS: dict[str, Callable[[_Context], DataFrame]] = {
@@ -130,8 +131,8 @@ def _foreign_key(ctx, src: DataFrame, dst: DataFrame, key: str) -> tuple[DataFra
 
 
 def _point_in_time(ctx, src: DataFrame, dst: DataFrame, key: str) -> tuple[DataFrame, int]:
-    edges = _loan_tables(ctx)["edges"]
-    return edges.select("src", "dst", "trans_id", "loan_id"), 0
+    from relgraph.plans.loans import point_in_time_edge_table
+    return point_in_time_edge_table(src, dst, id_col="id"), 0
 
 
 EDGE_TRANSFORMS: dict[str, Callable] = {

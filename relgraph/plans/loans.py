@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relgraph.functions.encoders import fit_standard, fit_vocabulary, one_hot, standard
+from relgraph.functions.encoders import (fit_standard, fit_standards, fit_vocabularies, fit_vocabulary, one_hot,
+                                         standard)
 from relgraph.functions.hashing import row_key
 from relgraph.operators.ids import fixed_batches, number_rows
 from relgraph.sources.storage import new_path, write_parquet
@@ -49,11 +50,11 @@ def account_pairs(trans: DataFrame, loans: DataFrame, before_grant: bool) -> Dat
 
 
 def transaction_encoding(trans: DataFrame) -> tuple[tuple[float, float], tuple[float, float], dict]:
-    """Fitted statistics for the transaction features: amount and balance scalers, vocabularies."""
-    amount = fit_standard(trans, "amount")
-    balance = fit_standard(trans, "balance")
-    vocabs = {c: fit_vocabulary(trans, c) for c in CATEGORY_COLUMNS}
-    return amount, balance, vocabs
+    """Fitted statistics for the transaction features: amount and balance scalers and the
+    category vocabularies, in two passes over the transactions."""
+    scales = fit_standards(trans, ["amount", "balance"])
+    vocabs = fit_vocabularies(trans, list(CATEGORY_COLUMNS))
+    return scales["amount"], scales["balance"], vocabs
 
 
 def transaction_features(trans: DataFrame, fitted=None) -> DataFrame:
@@ -64,29 +65,39 @@ def transaction_features(trans: DataFrame, fitted=None) -> DataFrame:
 
 
 def loan_graph_tables(t: Tables) -> dict[str, DataFrame]:
-    """Loan nodes, transaction nodes and point-in-time edges with node ids."""
+    """Loan nodes and transaction nodes with node ids and features (lazy)."""
     loans = labelled_loans(t.loans)
     loans = number_rows(loans, "node_id", [row_key(F.col("loan_id")), F.col("loan_id")])
     loans = loans.withColumn("x", F.array(F.col("amount"), F.col("duration").cast("double"), F.col("payments")))
     loans = loans.withColumn("y", F.when(F.col("label"), 1.0).otherwise(0.0))
-    trans = unique_transactions(t.bank_trans)
-    trans = number_rows(trans, "node_id", [row_key(F.col("trans_id")), F.col("trans_id")])
-    trans = transaction_features(trans).withColumn("y", F.lit(0.0))
-    pairs = account_pairs(trans.select("trans_id", "account_id", "trans_date", F.col("node_id").alias("src")),
-                          loans.select("loan_id", "account_id", "granted_on"), before_grant=True)
-    edges = pairs.join(loans.select("loan_id", F.col("node_id").alias("dst")), on="loan_id", how="inner")
-    return {"loan": loans, "trans": trans, "edges": edges.select("src", "dst", "trans_id", "loan_id")}
+    unique = unique_transactions(t.bank_trans)
+    fitted = transaction_encoding(unique)
+    trans = number_rows(unique, "node_id", [row_key(F.col("trans_id")), F.col("trans_id")])
+    trans = transaction_features(trans, fitted).withColumn("y", F.lit(0.0))
+    return {"loan": loans, "trans": trans}
+
+
+def point_in_time_edge_table(trans: DataFrame, loans: DataFrame, id_col: str = "node_id") -> DataFrame:
+    """(src transaction node, dst loan node, trans_id, loan_id) for transactions dated
+    strictly before the grant of a loan on the same account."""
+    t = trans.select("trans_id", "account_id", "trans_date", F.col(id_col).alias("src"))
+    loan = loans.select("loan_id", "account_id", "granted_on", F.col(id_col).alias("dst"))
+    pairs = t.join(loan, on="account_id", how="inner").where(F.col("trans_date") < F.col("granted_on"))
+    return pairs.select("src", "dst", "trans_id", "loan_id")
 
 
 def write_loan_graph(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write node tables (id, x, y), the edge table and the split id tables; read them back."""
+    """Write node tables (id, x, y), the edge table and the split id tables; read them back.
+
+    The edges are built from the written node tables, so node numbering runs once.
+    """
     out = {}
     for kind in ("loan", "trans"):
         path = write_parquet(tables[kind], new_path(spark, f"loan_graph_{kind}_nodes"))
         out[kind] = spark.read.parquet(path)
         write_parquet(out[kind].select(F.col("node_id").alias("id"), "x", "y"),
                       new_path(spark, f"loan_graph_{kind}_node_table"))
-    path = write_parquet(tables["edges"], new_path(spark, "loan_graph_edges"))
+    path = write_parquet(point_in_time_edge_table(out["trans"], out["loan"]), new_path(spark, "loan_graph_edges"))
     out["edges"] = spark.read.parquet(path)
     write_parquet(out["edges"].select("src", "dst"), new_path(spark, "loan_graph_edge_table"))
     for split in ("train", "test"):
