@@ -1,0 +1,65 @@
+"""Synthetic tables: exact sizes, unique keys, valid codes, partition independence, and the
+jobs run on them."""
+
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from relgraph.sources import synthetic
+from relgraph.sources.ingest import validate
+from relgraph.sources.tables import SCHEMAS
+
+
+def _sorted(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_toy_tables_sizes_keys_and_codes(spark):
+    t = synthetic.toy_tables(spark, 300, seed=5)
+    assert t["persons"].count() == 300
+    assert t["persons"].select("pid").distinct().count() == 300
+    assert t["diagnoses"].count() == 3000 and t["drugs"].count() == 3000
+    assert t["persons"].where(F.length("pid") != 9).count() == 0
+    # every event points at an existing person
+    assert t["diagnoses"].join(t["persons"], "pid", "left_anti").count() == 0
+    for name in ("persons", "diagnoses", "drugs"):
+        assert validate(t[name], name).where(F.col("_reason").isNotNull()).count() == 0
+        assert [f.name for f in t[name].schema] == [f.name for f in SCHEMAS[name]]
+
+
+def test_insurer_tables_are_valid(spark):
+    t = synthetic.insurer_tables(spark, 200, seed=2)
+    assert t["members"].select("kvnr").distinct().count() == 200
+    assert t["members"].where(~F.col("kvnr").rlike("^[A-Z][0-9]{9}$")).count() == 0
+    assert t["coverage"].count() == 1000
+    for name in ("members", "coverage", "hospital_stays", "prescriptions"):
+        assert validate(t[name], name).where(F.col("_reason").isNotNull()).count() == 0
+    cov = t["coverage"]
+    assert cov.where(F.col("period_begin") > F.col("period_end")).count() == 0
+    dead = t["members"].where(F.col("death_date").isNotNull())
+    assert dead.where(F.col("death_date") <= F.col("birth_date")).count() == 0
+    stays = t["hospital_stays"]
+    assert stays.where(F.datediff(F.col("discharged_at"), F.col("admitted_at")) > 29).count() == 0
+
+
+def test_same_rows_for_any_partitioning(spark):
+    a = synthetic.toy_tables(spark, 120, seed=9, partitions=1)
+    b = synthetic.toy_tables(spark, 120, seed=9, partitions=7)
+    for name in a:
+        assert _sorted(a[name]) == _sorted(b[name])
+    assert _sorted(synthetic.coverage(spark, 50, 3, partitions=2)) == _sorted(synthetic.coverage(spark, 50, 3, partitions=5))
+
+
+def test_rejects_non_positive_counts(spark):
+    with pytest.raises(ValueError):
+        synthetic.persons(spark, 0)
+
+
+def test_jobs_run_on_generated_tables(spark):
+    from relgraph.plans import toy
+    folder = tempfile.mkdtemp(prefix="synthetic-")
+    synthetic.write_tables(synthetic.toy_tables(spark, 200, seed=1), folder)
+    nodes = toy.toy_person_nodes(spark, folder)
+    assert nodes.count() == 200
+    assert nodes.groupBy("mode").count().where("mode = 'train'").first()["count"] == 120
