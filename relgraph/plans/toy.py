@@ -437,3 +437,47 @@ def first_positive_cases(spark: SparkSession, data_dir: str, k: int = 1, start:
     nodes = person_nodes(Tables(spark, data_dir))
     return (nodes.where((F.col("mode") == "test") & F.col("label") & (F.col("id") >= start))
             .orderBy("id").limit(k).select("id", "pid"))
+
+
+# Every diagnosis, drug and stay row with its day offset from birth, letter and planted flag.
+EVENT_FLAGS_SQL = r"""
+WITH cur AS (SELECT kvnr, birth_date FROM (
+         SELECT kvnr, birth_date, row_number() OVER (PARTITION BY kvnr ORDER BY updated_at DESC) AS rn
+         FROM members) WHERE rn = 1),
+ev AS (
+  SELECT 'diagnosis' AS event_type, d.pid AS entity, d.diagnosis_code AS code, d.diagnosis_date AS event_time,
+         p.birthday AS birth FROM diagnoses d LEFT JOIN persons p ON d.pid = p.pid
+  UNION ALL
+  SELECT 'drug', r.pid, r.drug_code, r.drug_date, p.birthday FROM drugs r LEFT JOIN persons p ON r.pid = p.pid
+  UNION ALL
+  SELECT 'stay', s.kvnr, s.icd, s.admitted_at, c.birth_date FROM hospital_stays s LEFT JOIN cur c ON s.kvnr = c.kvnr
+),
+x AS (
+  SELECT event_type, entity, code, event_time,
+         CAST(floor((epoch_us(event_time) - epoch_us(birth)) / 86400000000.0) AS BIGINT) AS days,
+         CASE WHEN regexp_replace(code, '^\s+|\s+$', '', 'g') = '' THEN NULL
+              ELSE lower(substring(regexp_replace(code, '^\s+|\s+$', '', 'g'), 1, 1)) END AS letter
+  FROM ev
+)
+SELECT event_type, entity, code, event_time, days, letter,
+       coalesce(CASE event_type WHEN 'diagnosis' THEN letter <= 'k' AND days < 0
+                                WHEN 'drug' THEN letter <= 'k' AND days > 0
+                                ELSE letter <= 'd' AND days < 0 END, false) AS flag
+FROM x
+"""
+
+# Persons with both a diagnosis and a drug letter string (inner joins).
+COMPLETE_ENTITY_JOIN_SQL = r"""
+WITH dd AS (
+  SELECT pid, coalesce(string_agg(CASE WHEN regexp_replace(diagnosis_code, '^\s+|\s+$', '', 'g') = '' THEN NULL
+                    ELSE lower(substring(regexp_replace(diagnosis_code, '^\s+|\s+$', '', 'g'), 1, 1)) END, ' '
+                  ORDER BY diagnosis_date ASC NULLS LAST, diagnosis_code ASC NULLS LAST), '') AS diagnosis_doc
+  FROM diagnoses GROUP BY pid),
+rd AS (
+  SELECT pid, coalesce(string_agg(CASE WHEN regexp_replace(drug_code, '^\s+|\s+$', '', 'g') = '' THEN NULL
+                    ELSE lower(substring(regexp_replace(drug_code, '^\s+|\s+$', '', 'g'), 1, 1)) END, ' '
+                  ORDER BY drug_date ASC NULLS LAST, drug_code ASC NULLS LAST), '') AS drug_doc
+  FROM drugs GROUP BY pid)
+SELECT p.pid, p.gender, dd.diagnosis_doc, rd.drug_doc
+FROM persons p JOIN dd ON p.pid = dd.pid JOIN rd ON p.pid = rd.pid
+"""
