@@ -67,6 +67,6 @@ def test_input_gradients_and_integrated_gradients_completeness():
     assert gap < 1e-4
 
 
-def test_gelu_matches_reference_values():
+def test_gelu_matches_known_values():
     assert abs(gelu(np.array([1.0]))[0] - 0.8413447460685429) < 1e-6
     assert abs(gelu(np.array([-1.0]))[0] + 0.15865525393145707) < 1e-6
