@@ -261,3 +261,40 @@ def feature_columns(features: DataFrame, width: int = 28) -> DataFrame:
 def features_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member feature vector spread into feature_0..feature_27, with label and split."""
     return feature_columns(member_features(Tables(spark, data_dir)))
+
+
+# Each current member's split, encoded gender, standardised age, stay-letter counts, label and
+# 28-wide feature vector.
+INSURER_MEMBER_FEATURES_SQL = f"""
+WITH m AS ({MEMBER_SPLIT_SQL}),
+gv AS (SELECT DISTINCT lower(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) AS v FROM m
+       WHERE mode <> 'test' AND gender IS NOT NULL),
+gr AS (SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS BIGINT) AS code FROM gv),
+a AS (SELECT m.kvnr, m.mode, m.birth_date, gr.code AS gender_encoded,
+             CAST(floor((epoch_us(least(coalesce(m.death_date, TIMESTAMP '{AS_OF}'), TIMESTAMP '{AS_OF}'))
+                         - epoch_us(m.birth_date)) / 86400000000.0) AS BIGINT) AS raw_age
+      FROM m LEFT JOIN gr ON lower(regexp_replace(m.gender, '^\\s+|\\s+$', '', 'g')) = gr.v),
+st AS (SELECT avg(raw_age) AS mu, coalesce(nullif(stddev_pop(raw_age), 0), 1) AS sd FROM a),
+s AS (SELECT s.kvnr,
+             CASE WHEN regexp_replace(s.icd, '^\\s+|\\s+$', '', 'g') = '' THEN NULL
+                  ELSE lower(substring(regexp_replace(s.icd, '^\\s+|\\s+$', '', 'g'), 1, 1)) END AS letter,
+             CAST(floor((epoch_us(s.admitted_at) - epoch_us(a.birth_date)) / 86400000000.0) AS BIGINT) AS days
+      FROM hospital_stays s JOIN a ON s.kvnr = a.kvnr),
+c AS (SELECT kvnr, letter, count(*) AS n FROM s GROUP BY kvnr, letter),
+lab AS (SELECT kvnr, bool_or(coalesce(letter <= '{STAY_EARLY_LETTER}' AND days < 0, false)) AS label
+        FROM s GROUP BY kvnr),
+cnt AS (SELECT a.kvnr, list(CAST(coalesce(c.n, 0) AS BIGINT) ORDER BY i) AS counts
+        FROM a CROSS JOIN range(26) r(i)
+        LEFT JOIN c ON c.kvnr = a.kvnr AND c.letter = chr(CAST(97 + i AS INTEGER))
+        GROUP BY a.kvnr)
+SELECT a.kvnr, a.mode, a.gender_encoded, (a.raw_age - st.mu) / st.sd AS age, cnt.counts,
+       coalesce(lab.label, false) AS label,
+       list_concat([CAST(a.gender_encoded AS DOUBLE), (a.raw_age - st.mu) / st.sd],
+                   list_transform(cnt.counts, lambda x: CAST(x AS DOUBLE))) AS features
+FROM a CROSS JOIN st JOIN cnt ON cnt.kvnr = a.kvnr LEFT JOIN lab ON lab.kvnr = a.kvnr
+"""
+
+# The member feature vector spread into feature_0..feature_27, with label and split.
+FEATURES_TO_COLUMNS_SQL = ("SELECT kvnr, "
+                           + ", ".join(f"features[{i + 1}] AS feature_{i}" for i in range(28))
+                           + f", label, mode FROM ({INSURER_MEMBER_FEATURES_SQL})")
