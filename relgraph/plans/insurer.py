@@ -17,7 +17,7 @@ from relgraph.functions.encoders import (fit_max_abs, fit_standard, fit_vocabula
 from relgraph.functions.text import code_letter, letter_indicator, trim_ws
 from relgraph.operators.aggregates import letter_count_array, letter_counts, zero_counts
 from relgraph.operators.ids import exact_split
-from relgraph.sources.storage import new_path, write_parquet
+from relgraph.sources.storage import materialize, new_path, write_parquet
 from relgraph.sources.tables import Tables
 
 AS_OF = "2022-01-01 00:00:00"
@@ -43,6 +43,13 @@ def member_split(current: DataFrame, seed: int = SEED) -> DataFrame:
     return exact_split(current.select("kvnr"), "kvnr", seed=seed, rank_col="id")
 
 
+def split_members(members: DataFrame, seed: int = SEED) -> DataFrame:
+    """Current members with their split and position, written once and read back, so the
+    encoders fitted on them and the jobs that use them share one numbering pass."""
+    cur = current_members(members)
+    return materialize(cur.join(member_split(cur, seed), on="kvnr", how="inner"), "split_members")
+
+
 def _ts(value: str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
@@ -58,14 +65,12 @@ def stays_of_members(stays: DataFrame, members: DataFrame) -> DataFrame:
 
 def member_features(t: Tables, as_of: str = AS_OF, seed: int = SEED) -> DataFrame:
     """kvnr, id, mode, gender_encoded, age, counts, label, features (28 wide)."""
-    cur = current_members(t.members)
-    split = member_split(cur, seed)
-    base = cur.join(split, on="kvnr", how="inner")
+    base = split_members(t.members, seed)
     gender = F.lower(trim_ws(F.col("gender")))
     vocab = fit_vocabulary(base.where(not_test(F.col("mode"))).select(gender.alias("g")), "g")
     raw_age = floor_days(F.col("birth_date"), F.least(F.col("death_date"), _ts(as_of)))
     mean, sd = fit_standard(base.select(raw_age.alias("a")), "a")
-    stays = stays_of_members(t.hospital_stays, cur)
+    stays = stays_of_members(t.hospital_stays, base)
     per = stays.groupBy("kvnr").agg(*letter_counts(F.col("letter")), F.max("flag").alias("_flag"))
     per = per.select("kvnr", letter_count_array().alias("counts"), "_flag")
     out = (base.select("kvnr", "id", "mode", rank_code(gender, vocab, null_rank=False).alias("gender_encoded"),
@@ -80,9 +85,7 @@ def member_features(t: Tables, as_of: str = AS_OF, seed: int = SEED) -> DataFram
 
 def enriched_stays(t: Tables, seed: int = SEED) -> DataFrame:
     """Every stay row with its member's birth date and split (null for unknown members)."""
-    cur = current_members(t.members)
-    split = member_split(cur, seed)
-    members = cur.select("kvnr", "birth_date").join(split.select("kvnr", "mode"), on="kvnr", how="inner")
+    members = split_members(t.members, seed).select("kvnr", "birth_date", "mode")
     return t.hospital_stays.join(members, on="kvnr", how="left")
 
 
