@@ -196,3 +196,37 @@ def score_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     diag = diagnoses.join(test.select("graph_id"), on="graph_id", how="left_semi")
     scored = residual.residual_scores(test, diag, params)
     return scored.select(F.col("graph_id").alias("kvnr"), "z", "predicted")
+
+
+def graph_conv_params(members: DataFrame, diagnoses: DataFrame, hidden: int = 32, classes: int = 2,
+                      seed: int = LAYER_SEED) -> dict[str, np.ndarray]:
+    """Seeded weights of the one-layer model; the head width follows the layer (3 * hidden)."""
+    from relgraph.models.numeric import linear_init
+    dm, dd = vector_width(members), vector_width(diagnoses) or 27
+    p = {}
+    p.update(linear_init(seed, "conv1.rev.lin_rel", hidden, dd))
+    p["conv1.rev.lin_root.weight"] = linear_init(seed, "conv1.rev.lin_root", hidden, dm, bias=False)[
+        "conv1.rev.lin_root.weight"]
+    p.update(linear_init(seed, "conv1.fwd.lin_rel", hidden, dm))
+    p["conv1.fwd.lin_root.weight"] = linear_init(seed, "conv1.fwd.lin_root", hidden, dd, bias=False)[
+        "conv1.fwd.lin_root.weight"]
+    p.update(linear_init(seed, "head", classes, 3 * hidden))
+    return p
+
+
+def score_graph_conv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test member graphs scored by the one-layer model: sum-aggregation layer (32 wide) on
+    members and diagnoses, leaky ReLU, mean/min/max readout per node type merged by max,
+    and a linear head."""
+    from relgraph.operators.layers import dense, leaky_relu_np, readout
+    members, diagnoses = member_inputs(spark, data_dir)
+    params = graph_conv_params(members, diagnoses)
+    test = members.where(F.col("mode") == "test").select("graph_id", "x")
+    diag = diagnoses.join(test.select("graph_id"), on="graph_id", how="left_semi")
+    mh, dh = residual.conv_block(test, diag, params, 1)
+    nodes = (mh.select("graph_id", F.lit("member").alias("node_type"),
+                       dense(leaky_relu_np, F.col("h"), widths=[32]).alias("h"))
+             .unionByName(dh.select("graph_id", F.lit("diagnosis").alias("node_type"),
+                                    dense(leaky_relu_np, F.col("h"), widths=[32]).alias("h"))))
+    scored = classify(readout(nodes, ["member", "diagnosis"], 32), params["head.weight"], params["head.bias"])
+    return scored.select(F.col("graph_id").alias("kvnr"), "z", "probs", "predicted")

@@ -127,3 +127,31 @@ def test_residual_scores_match_brute_force(spark):
 def test_gelu_values():
     assert gelu_np(np.array([1.0]))[0] == pytest.approx(0.8413447460685429, abs=1e-6)
     assert gelu_np(np.array([-1.0]))[0] == pytest.approx(-0.15865525393145707, abs=1e-6)
+
+
+def test_score_graph_conv_matches_brute_force(spark, small_dir):
+    from relgraph.plans import scoring
+    members, diagnoses = scoring.member_inputs(spark, small_dir)
+    params = scoring.graph_conv_params(members, diagnoses)
+    got = {r["kvnr"]: r["z"] for r in scoring.score_graph_conv(spark, small_dir).collect()}
+    test = {r["graph_id"]: np.nan_to_num(np.array(r["x"], dtype=float))
+            for r in members.where("mode = 'test'").collect()}
+    diags: dict = {}
+    for r in diagnoses.collect():
+        if r["graph_id"] in test:
+            diags.setdefault(r["graph_id"], []).append(np.nan_to_num(np.array(r["x"], dtype=float)))
+    assert set(got) == set(test)
+    p = params
+    for g, xm in test.items():
+        d = np.array(diags.get(g, np.zeros((0, 27))))
+        hm = leaky_relu((p["conv1.rev.lin_rel.weight"] @ d.sum(axis=0) if len(d) else 0)
+                        + p["conv1.rev.lin_rel.bias"] + p["conv1.rev.lin_root.weight"] @ xm)
+        parts = [np.concatenate([hm, hm, hm])]
+        if len(d):
+            hd = leaky_relu(xm @ p["conv1.fwd.lin_rel.weight"].T + p["conv1.fwd.lin_rel.bias"]
+                            + d @ p["conv1.fwd.lin_root.weight"].T)
+            parts.append(np.concatenate([hd.mean(0), hd.min(0), hd.max(0)]))
+        else:
+            parts.append(np.zeros(96))
+        z = p["head.weight"] @ np.max(parts, axis=0) + p["head.bias"]
+        assert np.allclose(got[g], z, atol=1e-9), g
