@@ -27,8 +27,3 @@ def seeded_key(seed: int, *cols: Column, tag: str = "") -> Column:
 def row_key(*cols: Column) -> Column:
     """Uniform non-negative 63-bit key from xxhash64 of the columns."""
     return F.xxhash64(*cols).bitwiseAND(F.lit(MAX_LONG))
-
-
-def unit_interval(seed: int, *cols: Column, tag: str = "") -> Column:
-    """A seeded value in [0, 1) per row."""
-    return seeded_key(seed, *cols, tag=tag).cast("double") / float(1 << 63)

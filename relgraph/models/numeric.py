@@ -37,10 +37,6 @@ def leaky_relu(x: np.ndarray) -> np.ndarray:
     return np.where(x > 0, x, LEAKY_SLOPE * x)
 
 
-def leaky_relu_grad(x: np.ndarray) -> np.ndarray:
-    return np.where(x > 0, 1.0, LEAKY_SLOPE)
-
-
 def logsumexp(z: np.ndarray) -> np.ndarray:
     m = z.max(axis=1, keepdims=True)
     return (m + np.log(np.exp(z - m).sum(axis=1, keepdims=True)))[:, 0]

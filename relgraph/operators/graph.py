@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from relgraph.functions.hashing import row_key
 from relgraph.operators.ids import number_rows
@@ -161,7 +160,3 @@ def collate(nodes: DataFrame, batches: DataFrame) -> DataFrame:
     out = local.join(counts, on=["graph_id", "node_type"], how="inner")
     return out.select("batch_id", "node_type", (F.col("_off") + F.col("_local")).alias("batch_node_id"),
                       F.col("position").alias("graph_index"), "graph_id", "node_key")
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

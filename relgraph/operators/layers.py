@@ -77,12 +77,6 @@ def leaky_relu_np(x: np.ndarray, slope: float = LEAKY_SLOPE) -> np.ndarray:
     return np.where(x > 0, x, slope * x)
 
 
-def map_array(col: str | Column, fn) -> Column:
-    """Apply a scalar column function to each element of an array column."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.transform(c, fn)
-
-
 def neighbour_aggregate(rows: DataFrame, key: str, width: int, how: str = "mean",
                         x: str = "x", out: str = "agg") -> DataFrame:
     """Per ``key``: element-wise mean or sum of ``x`` over its rows (one row per edge)

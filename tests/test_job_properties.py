@@ -110,3 +110,17 @@ def test_member_snapshot_keeps_latest_delivery(spark, odd_dir):
     latest = raw.groupBy("kvnr").agg(F.max("updated_at").alias("updated_at"))
     assert snap.count() == latest.count()
     assert snap.join(latest, ["kvnr", "updated_at"], "left_anti").count() == 0
+
+
+def test_self_loops_only_on_same_type_relations(spark):
+    from relgraph.operators.graph import Graph, add_self_loops, to_undirected
+    nodes = {"a": spark.createDataFrame([(0,), (1,)], "id long"), "b": spark.createDataFrame([(0,)], "id long")}
+    edges = {"ab": spark.createDataFrame([(0, 0), (1, 0)], "src long, dst long"),
+             "aa": spark.createDataFrame([(0, 1)], "src long, dst long")}
+    g = Graph(nodes, edges, {"ab": ("a", "b"), "aa": ("a", "a")})
+    looped = add_self_loops(g)
+    assert sorted(tuple(r) for r in looped.edges["aa"].collect()) == [(0, 0), (0, 1), (1, 1)]
+    assert sorted(tuple(r) for r in looped.edges["ab"].collect()) == [(0, 0), (1, 0)]
+    und = to_undirected(g)
+    assert sorted(tuple(r) for r in und.edges["rev_ab"].collect()) == [(0, 0), (0, 1)]
+    assert sorted(tuple(r) for r in und.edges["aa"].collect()) == [(0, 1), (1, 0)]
