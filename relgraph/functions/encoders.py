@@ -41,6 +41,12 @@ def fit_vocabularies(df: DataFrame, cols: list[str]) -> dict[str, list]:
     return out
 
 
+def fit_null_presence(df: DataFrame, cols: list[str]) -> dict[str, bool]:
+    """Whether each column holds a null (a one-hot null category exists only then)."""
+    row = df.agg(*[F.max(F.col(c).isNull()).alias(c) for c in cols]).first()
+    return {c: bool(row[c]) for c in cols}
+
+
 def fit_standards(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
     """``fit_standard`` for several columns in one pass."""
     row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
@@ -66,7 +72,8 @@ def rank_code(col: Column, vocabulary: list, null_rank: bool = True) -> Column:
 
 
 def one_hot(col: Column, vocabulary: list, null_category: bool = True) -> Column:
-    """Indicators for each category in order, then one for null; unseen values give zeros."""
+    """Indicators for each category in order, then one for null when ``null_category``
+    (pass whether the fitted data held nulls); unseen values give zeros."""
     parts = [F.when(col == F.lit(v), 1.0).otherwise(0.0) for v in vocabulary]
     if null_category:
         parts.append(F.when(col.isNull(), 1.0).otherwise(0.0))

@@ -8,11 +8,11 @@ only transactions dated strictly before the loan was granted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relgraph.functions.encoders import (fit_standard, fit_standards, fit_vocabularies, fit_vocabulary, one_hot,
-                                         standard)
+from relgraph.functions.encoders import (fit_null_presence, fit_standard, fit_standards, fit_vocabularies,
+                                         one_hot, standard)
 from relgraph.functions.hashing import row_key
 from relgraph.operators.ids import fixed_batches, number_rows
 from relgraph.sources.storage import new_path, write_parquet
@@ -49,18 +49,25 @@ def account_pairs(trans: DataFrame, loans: DataFrame, before_grant: bool) -> Dat
     return pairs
 
 
-def transaction_encoding(trans: DataFrame) -> tuple[tuple[float, float], tuple[float, float], dict]:
-    """Fitted statistics for the transaction features: amount and balance scalers and the
-    category vocabularies, in two passes over the transactions."""
+def transaction_encoding(trans: DataFrame) -> tuple[tuple[float, float], tuple[float, float], dict, dict]:
+    """Fitted statistics for the transaction features: amount and balance scalers, the
+    category vocabularies and whether each category column holds nulls."""
     scales = fit_standards(trans, ["amount", "balance"])
     vocabs = fit_vocabularies(trans, list(CATEGORY_COLUMNS))
-    return scales["amount"], scales["balance"], vocabs
+    nulls = fit_null_presence(trans, list(CATEGORY_COLUMNS))
+    return scales["amount"], scales["balance"], vocabs, nulls
+
+
+def category_one_hot(vocabs: dict, nulls: dict) -> Column:
+    """The one-hot blocks of type, operation and purpose, concatenated; a null category
+    only for a column that held nulls."""
+    return F.concat(*[one_hot(F.col(c), vocabs[c], nulls[c]) for c in CATEGORY_COLUMNS])
 
 
 def transaction_features(trans: DataFrame, fitted=None) -> DataFrame:
-    amount, balance, vocabs = fitted or transaction_encoding(trans)
+    amount, balance, vocabs, nulls = fitted or transaction_encoding(trans)
     x = F.concat(F.array(standard(F.col("amount"), *amount), standard(F.col("balance"), *balance)),
-                 *[one_hot(F.col(c), vocabs[c]) for c in CATEGORY_COLUMNS])
+                 category_one_hot(vocabs, nulls))
     return trans.withColumn("x", x)
 
 
@@ -154,9 +161,31 @@ FROM t CROSS JOIN s
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, operation and purpose one-hot encoded; sorted categories, null last."""
     trans = unique_transactions(Tables(spark, data_dir).bank_trans)
-    vocabs = {c: fit_vocabulary(trans, c) for c in CATEGORY_COLUMNS}
-    return trans.select("trans_id", F.concat(*[one_hot(F.col(c), vocabs[c]) for c in CATEGORY_COLUMNS])
-                        .alias("onehot"))
+    vocabs = fit_vocabularies(trans, list(CATEGORY_COLUMNS))
+    nulls = fit_null_presence(trans, list(CATEGORY_COLUMNS))
+    return trans.select("trans_id", category_one_hot(vocabs, nulls).alias("onehot"))
+
+
+# Type, operation and purpose one-hot encoded over each column's sorted distinct values, with a
+# null category last for a column that holds nulls.
+ONE_HOT_ENCODE_SQL = """
+WITH t AS (SELECT DISTINCT ON (trans_id) trans_id, trans_type, operation, k_symbol FROM bank_trans),
+v AS (SELECT list_sort(list(DISTINCT trans_type) FILTER (WHERE trans_type IS NOT NULL)) AS vt,
+             bool_or(trans_type IS NULL) AS nt,
+             list_sort(list(DISTINCT operation) FILTER (WHERE operation IS NOT NULL)) AS vo,
+             bool_or(operation IS NULL) AS no_,
+             list_sort(list(DISTINCT k_symbol) FILTER (WHERE k_symbol IS NOT NULL)) AS vk,
+             bool_or(k_symbol IS NULL) AS nk
+      FROM t)
+SELECT trans_id, list_concat(
+  list_transform(vt, lambda c: CASE WHEN trans_type = c THEN 1.0 ELSE 0.0 END),
+  CASE WHEN nt THEN [CASE WHEN trans_type IS NULL THEN 1.0 ELSE 0.0 END] ELSE [] END,
+  list_transform(vo, lambda c: CASE WHEN operation = c THEN 1.0 ELSE 0.0 END),
+  CASE WHEN no_ THEN [CASE WHEN operation IS NULL THEN 1.0 ELSE 0.0 END] ELSE [] END,
+  list_transform(vk, lambda c: CASE WHEN k_symbol = c THEN 1.0 ELSE 0.0 END),
+  CASE WHEN nk THEN [CASE WHEN k_symbol IS NULL THEN 1.0 ELSE 0.0 END] ELSE [] END) AS onehot
+FROM t CROSS JOIN v
+"""
 
 
 def shared_account_edges(spark: SparkSession, data_dir: str) -> DataFrame:
