@@ -253,6 +253,10 @@ def collect_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap.edges.groupBy("kvnr").agg(F.sort_array(F.collect_list("icd")).alias("names"))
 
 
+# Per member with edges, the icd codes of its linked diagnosis nodes in code-point order.
+COLLECT_NEIGHBORS_SQL = f"SELECT kvnr, list(icd ORDER BY icd) AS names FROM ({INSURER_GRAPH_UPSERT_SQL}) GROUP BY kvnr"
+
+
 def load_count_rows(spark: SparkSession, snap: Snapshot, rows_loaded: int) -> DataFrame:
     stats = snap.edges.agg(F.count(F.lit(1)).alias("edges_created"),
                            F.count_distinct(F.struct(*[F.col(c) for c in DIAGNOSIS_KEY])).alias("nodes_linked"))
