@@ -6,9 +6,9 @@ The likelihoods of declarations and suffixes, and the host priors, are grouped c
 a host's prior is smoothed towards that of its domain, and this one towards the whole corpus.
 
 The character models are fitted on at most ``SAMPLE_ROWS`` rows that declare a language (about; a
-seeded sample), and cover the ``MAX_LANGUAGES`` most declared ones. Text that is less likely under
-every language than under equally likely characters has the language ``und`` (undetermined), as have
-null and empty texts. Missing declarations, suffixes and hosts count as no evidence.
+seeded sample), and cover the ``MAX_LANGUAGES`` most declared ones. Text that is a hundred times less
+likely under every language than under equally likely characters has the language ``und``
+(undetermined), as have null and empty texts and those without a letter. Missing declarations, suffixes and hosts count as no evidence.
 """
 
 from __future__ import annotations
@@ -152,11 +152,11 @@ def identify_languages(df: DataFrame, text: str = "text", declared: Column | Non
     prior = F.transform(F.coalesce("_prior", corpus_column ), lambda p: F.ln(p))
     scores = add(add(F.col("_text"), F.coalesce("_by_declared", zero)), add(F.coalesce("_by_suffix", zero), prior))
     total = F.aggregate(F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores"))), F.lit(0.0), lambda a, x: a + x)
-    found = F.col("_guess").isNotNull()
+    found = (F.array_max("_text") > -float(np.log(100))) & F.col(text).rlike(r"\p{L}")
     return rows.withColumn("_scores", scores).select(
         *[F.col(f"`{c}`") for c in df.columns], F.when(found, F.element_at(labels, _best(F.col("_scores")))).otherwise("und").alias("language"),
         F.when(found, 1 / total).otherwise(0.0).alias("language_probability"),
-        F.when(found, F.element_at(labels, F.col("_guess"))).otherwise("und").alias("text_language"))
+        F.coalesce(F.element_at(labels, F.col("_guess")), F.lit("und")).alias("text_language"))
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,13 @@
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers. They miss a number that is
 written once in full and later without its prefix, or one with a typing variant. The field finds these:
 its variables are the tokens that hold a digit or an @ sign, its labels the four kinds and ``none``.
-Each token has potentials for its shape, its context and the pattern that covers it; neighbouring tokens
-share one, and so do distant tokens that are equal or end in the same digits (the skip chain). Messages
-are passed along all of these until labels agree across the document. A token that no pattern covers is
-added if its probability for a kind reaches ``threshold``.
-
-Weights are fitted by pseudo-likelihood on at most ``SAMPLE_ROWS`` rows with patterns in them. As labels
-serve the patterns' own finds, with the pattern's feature hidden for a part of the tokens, so that the
-model learns what shape, context and equal tokens tell. Null and empty texts hold nothing.
+Each token has potentials for its shape and context; neighbouring tokens share one, and so do distant
+tokens that are equal or end in the same digits (the skip chain). A token that a pattern covers has its
+label given. Messages are passed along all links until labels agree across the document. Another token
+is added if a skip links it to a given one and its probability for a kind reaches ``threshold``.
+
+Weights are fitted by pseudo-likelihood on at most ``SAMPLE_ROWS`` rows that may hold personal data,
+labelled by the patterns. Null and empty texts hold nothing.
 """
 
 from __future__ import annotations
@@ -27,8 +26,10 @@ from pyspark.sql import types as T
 
 from relgraph.sources.tables import table_path
 
+FEATURES = 12
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS = 2000
+GIVEN = 50.0
 AGREEMENT = 8.0  # how strongly equal tokens agree before any row says otherwise
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
@@ -87,10 +88,10 @@ def tokens(text: str) -> list[tuple[int, int]]:
     return found
 
 
-def features(text: str, spans: list[tuple[int, int]], labels: np.ndarray) -> np.ndarray:
-    """Unary features: shape, context, and the pattern that covers the token."""
-    rows = np.zeros((len(spans), 17))
-    for row, (start, end), label in zip(rows, spans, labels):
+def features(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Unary features: the token's shape and context."""
+    rows = np.zeros((len(spans), FEATURES))
+    for row, (start, end) in zip(rows, spans):
         token = text[start:end]
         digits = len(_NOT_DIGIT.sub("", token[:64]))
         row[0] = 1
@@ -101,7 +102,6 @@ def features(text: str, spans: list[tuple[int, int]], labels: np.ndarray) -> np.
         row[9] = any(c in token[:64] for c in "()-")
         row[10] = "+" in text[max(0, start - 2):start + 1]
         row[11] = end - start > 24
-        row[12 + label] = 1
     return rows
 
 
@@ -140,15 +140,13 @@ class SkipChainField:
         self.unary, self.chain, self.skip = unary, chain, skip
 
     @classmethod
-    def fit(cls, texts: list[str], hidden: float = 0.5, rounds: int = 300) -> SkipChainField:
+    def fit(cls, texts: list[str], rounds: int = 300) -> SkipChainField:
         """Gradient ascent on the pseudo-likelihood: each label given its token and its neighbours' labels."""
-        rows, near, far, truth = [np.zeros((0, 17))], [np.zeros((0, 5))], [np.zeros((0, 5))], [np.zeros(0, np.int64)]
-        chance = np.random.default_rng(9)
+        rows, near, far, truth = [np.zeros((0, FEATURES))], [np.zeros((0, 5))], [np.zeros((0, 5))], [np.zeros(0, np.int64)]
         for text in texts:
             spans = tokens(text)
             labels = covered(spans, pattern_spans(text))
-            shown = np.where(chance.random(len(labels)) < hidden, 4, labels)
-            rows.append(features(text, spans, shown))
+            rows.append(features(text, spans))
             truth.append(labels)
             for out, pairs in zip((near, far), links(text, spans)):
                 votes = np.zeros((len(spans), 5))
@@ -158,7 +156,7 @@ class SkipChainField:
         x = np.concatenate([np.concatenate(p) for p in (rows, near, far)], axis=1)
         y = np.eye(5)[np.concatenate(truth)]
         prior, speed = np.zeros((x.shape[1], 5)), np.zeros((x.shape[1], 5))
-        prior[22:] = AGREEMENT * np.eye(5)
+        prior[FEATURES + 5:] = AGREEMENT * np.eye(5)
         weights = prior.copy()
         for _ in range(rounds if len(x) else 0):
             scores = x @ weights
@@ -166,12 +164,13 @@ class SkipChainField:
             slope = x.T @ (y - p / p.sum(axis=1, keepdims=True)) / len(x) - 1e-3 * (weights - prior)
             speed = 0.9 * speed + slope
             weights += 0.5 * speed
-        chain, skip = weights[17:22], weights[22:]
-        return cls(weights[:17], (chain + chain.T) / 2, (skip + skip.T) / 2)
+        chain, skip = weights[FEATURES:-5], weights[-5:]
+        return cls(weights[:FEATURES], (chain + chain.T) / 2, (skip + skip.T) / 2)
 
-    def marginals(self, rows: np.ndarray, chain: np.ndarray, skip: np.ndarray, rounds: int = 12) -> np.ndarray:
-        """Label probabilities by loopy message passing, damped by half."""
+    def marginals(self, rows: np.ndarray, given: np.ndarray, chain: np.ndarray, skip: np.ndarray, rounds: int = 12) -> np.ndarray:
+        """Label probabilities by loopy message passing, damped by half. ``given``: known kinds, or 4."""
         own = rows @ self.unary
+        own[np.flatnonzero(given < 4), given[given < 4]] += GIVEN
         pairs = np.concatenate([chain, skip])
         source, target = np.concatenate([pairs, pairs[:, ::-1]]).T
         bonds = np.concatenate([np.broadcast_to(self.chain, (len(chain), 5, 5)), np.broadcast_to(self.skip, (len(skip), 5, 5))])
@@ -194,7 +193,7 @@ class SkipChainField:
         places = tokens(text)
         labels = covered(places, base)
         chain, skip = links(text, places)
-        p = self.marginals(features(text, places, labels), chain, skip)[:, :4]
+        p = self.marginals(features(text, places), labels, chain, skip)[:, :4]
         held = np.zeros(len(places), bool)
         held[skip[(labels[skip[:, 1]] < 4)][:, 0]] = True
         held[skip[(labels[skip[:, 0]] < 4)][:, 1]] = True
