@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relgraph.sources.storage import materialize
+from relgraph.llm.stages import staged
 
 
 def _stars(links: DataFrame) -> DataFrame:
@@ -25,12 +25,12 @@ def _stars(links: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, component)`` for every node with a link; the component is its smallest node."""
-    links = materialize(links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    links = staged(links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
                         .distinct(), "links")
     summary = F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))
     before, now = None, links.agg(*summary).first()
     while now != before:
-        links = materialize(_stars(links), "links")
+        links = staged(_stars(links), "links")
         before, now = now, links.agg(*summary).first()
     return (links.select(F.col("high").alias("node"), F.col("low").alias("component"))
             .unionByName(links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()))

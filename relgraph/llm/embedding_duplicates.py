@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from relgraph.llm.arrays import runs
 from relgraph.llm.components import connected_components
-from relgraph.sources.storage import materialize
+from relgraph.llm.stages import staged
 from relgraph.sources.tables import table_path
 
 SAMPLE_ROWS = 20_000
@@ -104,7 +104,7 @@ def embedding_components(df: DataFrame, id_col: str = "vec_id", vector: str = "e
     smallest id that links reach, and whether this is its own."""
     rows = df.select(F.col(id_col).alias("id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"))
     able = rows.where(usable("vector") & F.col("label").isNotNull() & F.col("id").isNotNull())
-    classes = materialize(able.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "vectors")
+    classes = staged(able.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "vectors")
     axes = principal_axes(classes, "vector")
     width = float(np.sqrt(2 - 2 * threshold)) + 1e-6
 
@@ -149,7 +149,7 @@ def embedding_components(df: DataFrame, id_col: str = "vec_id", vector: str = "e
                 root, has = joining_links(i, j, len(ids)), links > 0
                 yield pa.record_batch({"id": ids[has], "links": links[has].astype(np.int64), "other": ids[root[has]]})
 
-    found = materialize(dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, PAIR_SCHEMA), "vector-links")
+    found = staged(dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, PAIR_SCHEMA), "vector-links")
     joined = connected_components(found, "id", "other").withColumnRenamed("node", "first")
     counts = found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
     whole = classes.join(counts, "first", "left").join(joined, "first", "left").select(

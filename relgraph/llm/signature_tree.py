@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 
 from relgraph.llm.arrays import LOWER, SPACE_SEPARATED, gram_hashes, mix, runs, slices, span_hashes, utf8, word_spans
 from relgraph.llm.components import connected_components
-from relgraph.sources.storage import materialize
+from relgraph.llm.stages import released_shuffles, staged
 from relgraph.sources.tables import table_path
 
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 5_000
 FREQUENT = 0.001  # share of the sample
 MAX_FREQUENT = 1 << 17
 BLOCK_ROWS = 4096
@@ -72,7 +72,8 @@ def frequent_shingles(df: DataFrame, text: str, words: int) -> np.ndarray:
 
     least = max(5, int(FREQUENT * min(total, SAMPLE_ROWS)))
     counts = sample.mapInArrow(explode, "token long").groupBy("token").count().where(F.col("count") >= least)
-    found = counts.orderBy(F.desc("count"), "token").limit(MAX_FREQUENT).select("token").toArrow().column(0)
+    with released_shuffles(df.sparkSession):
+        found = counts.orderBy(F.desc("count"), "token").limit(MAX_FREQUENT).select("token").toArrow().column(0)
     return np.sort(np.asarray(found).astype(np.int64).view(np.uint64))
 
 
@@ -197,22 +198,22 @@ def near_duplicate_components(df: DataFrame, id_col: str = "doc_id", text: str =
                     "id": part.column("id"), "n": sizes, "p": sums[0, :-1].view(np.int64), "q": sums[1, :-1].view(np.int64),
                     "firsts": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, firsts)]), pa.int32()), pa.array(np.concatenate([NO_TOKENS, *firsts]).view(np.int64)))})
 
-    sketches = materialize(docs.mapInArrow(sketch, "id long, n long, p long, q long, firsts array<long>"), "shingle-sketches")
+    sketches = staged(docs.mapInArrow(sketch, "id long, n long, p long, q long, firsts array<long>"), "shingle-sketches")
     equal = ["n", "p", "q"]
     able = sketches.where("n > 0 and id is not null")
-    classes = materialize(able.groupBy(*equal).agg(F.min("id").alias("first")), "shingle-classes")
+    classes = staged(able.groupBy(*equal).agg(F.min("id").alias("first")), "shingle-classes")
     one_each = able.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "firsts").dropDuplicates(["id"])
     keyed = one_each.select(F.element_at("firsts", 1).alias("key"), "id")
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("key")
-    meetings = materialize(keyed.join(shared, "key").withColumn("component", F.col("id")), "shingle-meetings")
-    links = materialize(_group_links(docs, meetings, words, percent), "shingle-links")
-    found = materialize(connected_components(links, "a", "b"), "shingle-components")
+    meetings = staged(keyed.join(shared, "key").withColumn("component", F.col("id")), "shingle-meetings")
+    links = staged(_group_links(docs, meetings, words, percent), "shingle-links")
+    found = staged(connected_components(links, "a", "b"), "shingle-components")
 
     grouped = one_each.join(found.withColumnRenamed("node", "id"), "id", "left").select(F.explode("firsts").alias("key"), "id", F.coalesce("component", "id").alias("component"))
     dealt = grouped.repartition("key")  # grouped and joined on this one exchange
     between = dealt.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    meetings = materialize(dealt.join(between, "key"), "shingle-meetings")
-    more = materialize(_group_links(docs, meetings, words, percent), "shingle-links")
+    meetings = staged(dealt.join(between, "key"), "shingle-meetings")
+    more = staged(_group_links(docs, meetings, words, percent), "shingle-links")
     same = able.join(classes, equal).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
     whole = connected_components(known.unionByName(more).unionByName(same), "a", "b").withColumnRenamed("node", "id")

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.llm.arrays import slices, span_hashes, utf8
-from relgraph.sources.storage import materialize
+from relgraph.llm.stages import staged
 from relgraph.sources.tables import table_path
 
 ANCHOR = 20
@@ -270,7 +270,7 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text: str = "text", le
 
     dealt = docs.mapInArrow(anchors, "anchor long, id long, place long").repartition("anchor")  # grouped and joined on this one exchange
     shared = dealt.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
-    places = materialize(dealt.join(shared, "anchor").groupBy("id").agg(F.collect_set(F.struct("anchor", "place")).alias("places")), "shared-anchors")
+    places = staged(dealt.join(shared, "anchor").groupBy("id").agg(F.collect_set(F.struct("anchor", "place")).alias("places")), "shared-anchors")
     found = docs.join(places, "id").mapInArrow(cut, "anchor long, id long, start long, segment binary").repartition("anchor")
     return found.mapInArrow(sort_shard, "id long, start long, stop long").groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 

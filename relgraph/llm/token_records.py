@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from relgraph.llm.arrays import slices
 from relgraph.llm.tokens import word_encoder
-from relgraph.sources.storage import materialize, new_path
+from relgraph.llm.stages import staged
+from relgraph.sources.storage import new_path
 from relgraph.sources.tables import table_path
 
 INDEX_SCHEMA = "id long, file string, offset long, n_tokens long"
@@ -175,7 +176,7 @@ def token_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     path = new_path(spark, "records")
     index = write_records(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
-    back = materialize(read_records(index, path).select("id", "file", "offset", "n_tokens", F.crc32("ids").alias("ids_crc32")), "read-records")
+    back = staged(read_records(index, path).select("id", "file", "offset", "n_tokens", F.crc32("ids").alias("ids_crc32")), "read-records")
     files = back.groupBy("file").agg(F.min("id").alias("first"), F.sum("n_tokens").alias("total"))  # one row a written file
     files = files.select("file", (F.sum("total").over(Window.orderBy(F.col("first").asc_nulls_first())) - F.col("total")).alias("before"))
     inside = Window.partitionBy("file").orderBy("offset")
