@@ -6,12 +6,26 @@ so no task and not the driver ever holds a component.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relgraph.llm.stages import staged
 
 
+def joining_links(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
+    """For nodes 0 to n-1 the smallest node that links reach from each."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[i], root[j])
+        before = root.copy()
+        np.minimum.at(root, i, low)
+        np.minimum.at(root, j, low)
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
 def _stars(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours, then its smaller ones, to the smallest it knows."""
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
@@ -29,7 +43,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
                         .distinct(), "links")
     summary = F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))
     before, now = None, links.agg(*summary).first()
-    while now != before:
+    while now[0] and now != before:
         links = staged(_stars(links), "links")
         before, now = now, links.agg(*summary).first()
     return (links.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.llm.arrays import runs
-from relgraph.llm.components import connected_components
+from relgraph.llm.components import connected_components, joining_links
 from relgraph.llm.stages import staged
 from relgraph.sources.tables import table_path
 
@@ -85,19 +85,6 @@ def linked(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float, sam
     return i[exact], j[exact]
 
 
-def joining_links(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
-    """For nodes 0 to n-1 the smallest node that links reach from each."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[i], root[j])
-        before = root.copy()
-        np.minimum.at(root, i, low)
-        np.minimum.at(root, j, low)
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def embedding_components(df: DataFrame, id_col: str = "vec_id", vector: str = "embedding", label: str = "label",
                          threshold: float = 0.98) -> DataFrame:
     """``(id, n_links, component_id, kept)`` of every row: how many other vectors it links with, the

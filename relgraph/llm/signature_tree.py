@@ -9,7 +9,8 @@ on whole sets, unless a chain of links joins them already.
 
 It runs in two passes. The first joins documents by their very first shingle, which finds most groups
 of copies. In the second only shingles shared by different groups matter, so large groups of copies
-are not compared again for every shingle. Documents with equal sets count as one from the start. The
+are not compared again for every shingle. There the trees first run on bitmaps alone; whole texts are
+then fetched once for each document that may still link with another group. Documents with equal sets count as one from the start. The
 order puts shingles last that are frequent in a sample of about ``SAMPLE_ROWS`` documents: this keeps
 groups small and has no effect on the result. A group of more than ``BLOCK_ROWS`` documents is cut into
 blocks that meet in pairs, each in a task of its own.
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.llm.arrays import LOWER, SPACE_SEPARATED, gram_hashes, mix, runs, slices, span_hashes, utf8, word_spans
-from relgraph.llm.components import connected_components
+from relgraph.llm.components import connected_components, joining_links
 from relgraph.llm.stages import released_shuffles, staged
 from relgraph.sources.tables import table_path
 
@@ -77,17 +78,23 @@ def frequent_shingles(df: DataFrame, text: str, words: int) -> np.ndarray:
     return np.sort(np.asarray(found).astype(np.int64).view(np.uint64))
 
 
+def signature(tokens: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap of ``bits`` bits, a power of two, with one set for each token."""
+    marks = np.zeros(bits, bool)
+    marks[(tokens & np.uint64(bits - 1)).astype(np.int64)] = True
+    return np.packbits(marks, bitorder="little")
+
+
+def size_class(sizes: np.ndarray) -> np.ndarray:
+    """The power of two below each size, at least 64."""
+    return np.maximum(np.floor(np.log2(np.maximum(sizes, 1))).astype(np.int64), 6)
+
+
 class SignatureTree:
-    """Token sets under nodes with OR-combined bitmaps and ranges of sizes."""
+    """Sets under nodes with OR-combined token bitmaps and ranges of sizes."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
-        sizes = np.array([len(s) for s in sets])
-        room = max(64, (1 << 27) // max(len(sets), 1))
-        bits = min(1 << int(np.ceil(np.log2(4 * max(np.median(sizes), 16)))), 1 << 16, 1 << int(np.log2(room)))
-        marks = np.zeros((len(sets), bits), bool)
-        marks[np.repeat(np.arange(len(sets)), sizes), (np.concatenate(sets) & np.uint64(bits - 1)).astype(np.int64)] = True
-        signs = np.packbits(marks, axis=1).view(np.uint64)
+    def __init__(self, signs: np.ndarray, sizes: np.ndarray):
+        signs = np.ascontiguousarray(signs).view(np.uint64)
         #: Tokens beyond the set bits: an overlap has at most so many more tokens than common bits.
         spare = sizes - np.bitwise_count(signs).sum(axis=1, dtype=np.int64)
         self.levels = [(signs, sizes, sizes, spare)]
@@ -96,6 +103,14 @@ class SignatureTree:
             heads = np.arange(0, len(signs), FANOUT)
             self.levels.append((np.bitwise_or.reduceat(signs, heads), np.minimum.reduceat(least, heads), np.maximum.reduceat(most, heads), np.maximum.reduceat(spare, heads)))
 
+    @classmethod
+    def of_sets(cls, sets: list[np.ndarray]) -> SignatureTree:
+        sizes = np.array([len(s) for s in sets])
+        bits = 4 << int(size_class(np.median(sizes))[()])
+        while bits > 64 and bits * len(sets) > 1 << 30:
+            bits //= 2
+        return cls(np.stack([signature(s, bits) for s in sets]), sizes)
+
     def _may_link(self, level: int, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
         """Whether the largest possible overlap of two nodes is enough for their smallest sets."""
         signs, least, most, spare = self.levels[level]
@@ -138,7 +153,7 @@ def tree_links(sets: list[np.ndarray], percent: int, groups: np.ndarray) -> np.n
             low, high = sorted((root[i], root[j]))
             root[root == high] = low
 
-    for i, j in SignatureTree(sets).candidates(percent):
+    for i, j in SignatureTree.of_sets(sets).candidates(percent):
         while len(i):
             apart = root[i] != root[j]
             i, j = i[apart], j[apart]
@@ -174,6 +189,35 @@ def _group_links(docs: DataFrame, meetings: DataFrame, words: int, percent: int)
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
+def _possible_links(meetings: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Documents of different components that bitmaps and sizes do not keep apart, joined to one of each
+    group of such. Documents meet by size class; one near the end of its class also meets the next."""
+    close = (F.col("n") * 100 >= F.pow(F.lit(2.0), F.col("class") + 1) * percent)
+    sized = meetings.join(sketches.select("id", "n", "bits", "class").dropDuplicates(["id"]), "id").select(
+        "key", F.explode(F.when(close, F.array("class", F.col("class") + 1)).otherwise(F.array("class"))).alias("meets"), "id", "component", "n", "class", "bits")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, 2):
+            if len(group) < 2:
+                continue
+            ids, components, sizes, own = (np.asarray(group.column(c)) for c in ("id", "component", "n", "class"))
+            if (components == components[0]).all():
+                continue
+            width = (2 << group.column("meets")[0].as_py()) // 8  # that of the class below; its own class has twice as many bits
+            signs = np.stack([np.frombuffer(b, np.uint8)[:width] | np.frombuffer(b, np.uint8)[-width:] for b in group.column("bits").to_pylist()])
+            order = np.lexsort((components, sizes))
+            ids, components, root = ids[order], components[order], np.arange(len(ids))
+            for i, j in SignatureTree(signs[order], sizes[order]).candidates(percent):
+                apart = (components[i] != components[j]) & (root[i] != root[j])
+                if apart.any():
+                    root = joining_links(root[i[apart]], root[j[apart]], len(root))[root]
+            new = np.flatnonzero(root != np.arange(len(root)))
+            if len(new):
+                yield pa.record_batch({"a": ids[new], "b": ids[root[new]]})
+
+    return sized.repartition("key", "meets").sortWithinPartitions("key", "meets").mapInArrow(compare, "a long, b long")
+
+
 def near_duplicate_components(df: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """``(id, n_shingles, component_id)`` of every row: the size of its set and the smallest id that
     links reach, its own included."""
@@ -193,12 +237,13 @@ def near_duplicate_components(df: DataFrame, id_col: str = "doc_id", text: str =
                     total = np.concatenate(([np.uint64(0)], np.cumsum(mix(every * np.uint64(2) + np.uint64(salt << 62)), dtype=np.uint64)))
                     sums[i, :-1] = total[ends[1:]] - total[ends[:-1]]
                 # Linked sets of sizes a <= b share at least percent / 100 of b's tokens.
+                classes = size_class(sizes).astype(np.int32)
                 firsts = [s[:len(s) - -(-percent * len(s) // 100) + 1] for s in sets]
                 yield pa.record_batch({
-                    "id": part.column("id"), "n": sizes, "p": sums[0, :-1].view(np.int64), "q": sums[1, :-1].view(np.int64),
+                    "id": part.column("id"), "class": classes, "bits": pa.array([signature(s, 4 << c).tobytes() for s, c in zip(sets, classes.tolist())], pa.binary()), "n": sizes, "p": sums[0, :-1].view(np.int64), "q": sums[1, :-1].view(np.int64),
                     "firsts": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, firsts)]), pa.int32()), pa.array(np.concatenate([NO_TOKENS, *firsts]).view(np.int64)))})
 
-    sketches = staged(docs.mapInArrow(sketch, "id long, n long, p long, q long, firsts array<long>"), "shingle-sketches")
+    sketches = staged(docs.mapInArrow(sketch, "id long, class int, bits binary, n long, p long, q long, firsts array<long>"), "shingle-sketches")
     equal = ["n", "p", "q"]
     able = sketches.where("n > 0 and id is not null")
     classes = staged(able.groupBy(*equal).agg(F.min("id").alias("first")), "shingle-classes")
@@ -212,7 +257,9 @@ def near_duplicate_components(df: DataFrame, id_col: str = "doc_id", text: str =
     grouped = one_each.join(found.withColumnRenamed("node", "id"), "id", "left").select(F.explode("firsts").alias("key"), "id", F.coalesce("component", "id").alias("component"))
     dealt = grouped.repartition("key")  # grouped and joined on this one exchange
     between = dealt.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    meetings = staged(dealt.join(between, "key"), "shingle-meetings")
+    possible = connected_components(_possible_links(dealt.join(between, "key"), sketches, percent), "a", "b")
+    meetings = staged(possible.select(F.col("node").alias("id"), F.col("component").alias("key")).join(found.withColumnRenamed("node", "id"), "id", "left")
+                      .select("key", "id", F.coalesce("component", "id").alias("component")), "shingle-meetings")
     more = staged(_group_links(docs, meetings, words, percent), "shingle-links")
     same = able.join(classes, equal).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
