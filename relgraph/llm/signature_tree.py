@@ -34,9 +34,9 @@ from relgraph.llm.components import connected_components, joining_links
 from relgraph.llm.stages import released_shuffles, staged
 from relgraph.sources.tables import table_path
 
-SAMPLE_ROWS = 5_000
-FREQUENT = 0.001  # share of the sample
-MAX_FREQUENT = 1 << 17
+SAMPLE_ROWS = 20_000
+FREQUENT = 0.0002  # share of the sample
+MAX_FREQUENT = 1 << 18
 BLOCK_ROWS = 4096
 FANOUT = 8
 _HIGH = np.uint64(1 << 62)
@@ -71,7 +71,7 @@ def frequent_shingles(df: DataFrame, text: str, words: int) -> np.ndarray:
             for part in slices(batch, "text"):
                 yield pa.record_batch({"token": np.concatenate([NO_TOKENS, *shingle_sets(part.column(0), words)]).view(np.int64)})
 
-    least = max(5, int(FREQUENT * min(total, SAMPLE_ROWS)))
+    least = max(4, int(FREQUENT * min(total, SAMPLE_ROWS)))
     counts = sample.mapInArrow(explode, "token long").groupBy("token").count().where(F.col("count") >= least)
     with released_shuffles(df.sparkSession):
         found = counts.orderBy(F.desc("count"), "token").limit(MAX_FREQUENT).select("token").toArrow().column(0)
