@@ -256,7 +256,8 @@ def near_duplicate_components(df: DataFrame, id_col: str = "doc_id", text: str =
 
     grouped = one_each.join(found.withColumnRenamed("node", "id"), "id", "left").select(F.explode("firsts").alias("key"), "id", F.coalesce("component", "id").alias("component"))
     dealt = grouped.repartition("key")  # grouped and joined on this one exchange
-    between = dealt.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    between = (dealt.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("id").alias("id"))
+               .where("low < high and id is not null").select("key"))  # reads all columns, so that Spark shuffles once for both
     possible = connected_components(_possible_links(dealt.join(between, "key"), sketches, percent), "a", "b")
     meetings = staged(possible.select(F.col("node").alias("id"), F.col("component").alias("key")).join(found.withColumnRenamed("node", "id"), "id", "left")
                       .select("key", "id", F.coalesce("component", "id").alias("component")), "shingle-meetings")

@@ -37,6 +37,7 @@ from relgraph.sources.tables import table_path
 
 ANCHOR = 20
 MEMORY_BYTES = 1 << 28
+SHARDS_EACH = 8  # shards for each shuffle partition: sorting takes some ten times a shard's bytes
 BATCH = 1 << 20
 SUFFIX = np.dtype([("at", "<i8"), ("shared", "u1")])
 
@@ -269,10 +270,13 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text: str = "text", le
             yield pa.record_batch({"id": ids[segment[first]], "start": starts[segment[first]] + inside[first], "stop": starts[segment[first]] + inside[last[:len(first)]] + length})
 
     dealt = docs.mapInArrow(anchors, "anchor long, id long, place long").repartition("anchor")  # grouped and joined on this one exchange
-    shared = dealt.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
+    # Both sides read the same columns, so that Spark shuffles once for both.
+    shared = dealt.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("place").alias("place")).where("low < high and place is not null").select("anchor")
     places = staged(dealt.join(shared, "anchor").groupBy("id").agg(F.collect_set(F.struct("anchor", "place")).alias("places")), "shared-anchors")
-    found = docs.join(places, "id").mapInArrow(cut, "anchor long, id long, start long, segment binary").repartition("anchor")
-    return found.mapInArrow(sort_shard, "id long, start long, stop long").groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    found = docs.join(places, "id").mapInArrow(cut, "anchor long, id long, start long, segment binary")
+    shards = SHARDS_EACH * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = staged(found.repartition(shards, "anchor").mapInArrow(sort_shard, "id long, start long, stop long"), "repeated-spans")
+    return spans.groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
