@@ -12,7 +12,7 @@ Layout:
 - ``operators``  DataFrame -> DataFrame building blocks (dense ids, splits, graphs, layers)
 - ``models``     NumPy models that run inside Spark tasks (training, attributions)
 - ``plans``      end-to-end jobs that take ``(spark, data_dir)`` and return a DataFrame
-- ``streaming``  notes on incremental loads (all workloads here are bounded)
+- ``llm``  operators that prepare text corpora for language-model training (optional)
 """
 
 __all__ = ["session"]

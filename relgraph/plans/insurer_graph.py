@@ -25,7 +25,7 @@ from relgraph.operators.property_graph import (detach_delete as delete_nodes, du
                                                merge_distinct, merge_nodes)
 from relgraph.plans.insurer import (MEMBER_CURRENT_SNAPSHOT_SQL, current_members, enriched_stays,
                                     member_features, stay_day_scale)
-from relgraph.sources.storage import committed, new_path, write_parquet
+from relgraph.sources.storage import committed, new_path, resume_parquet, write_parquet
 from relgraph.sources.tables import Tables
 
 RELATION = "has_diagnosis"
@@ -85,7 +85,7 @@ def edge_rows(stays: DataFrame, diagnoses: DataFrame, match_cols=DIAGNOSIS_KEY)
     Matching on the full node key links a member only to its own occurrences;
     matching on the code alone would link it to every member's node with that code.
     """
-    st = stays.where(F.col("icd").isNotNull()).select("kvnr", *[F.col(c).alias(f"_s_{c}") for c in DIAGNOSIS_KEY])
+    st = stays.where(F.col("known") & F.col("icd").isNotNull()).select("kvnr", *[F.col(c).alias(f"_s_{c}") for c in DIAGNOSIS_KEY])
     cond = None
     for c in match_cols:
         term = st[f"_s_{c}"].eqNullSafe(diagnoses[c])
@@ -107,21 +107,22 @@ def load(spark: SparkSession, t: Tables, store: str | None = None, batches: int
 
     Returns the new snapshot and load counts. ``stop_after`` ends the edge load after
     that many batches (as a stopped run would); calling ``load`` again with the same
-    ``store`` resumes with the batches that are not yet committed.
+    ``store`` resumes with the batches that are not yet committed. A write that was stopped
+    midway is done again in its folder; rows it may have left there are merged as repeats.
     """
     store = store or new_path(spark, "insurer_graph")
     base = base or empty_snapshot(spark)
     members = merge_nodes(base.members, member_rows(t), ["kvnr"])
     members_path = f"{store}/members"
     if not committed(spark, members_path):
-        write_parquet(members, members_path)
-    members = spark.read.parquet(members_path)
+        resume_parquet(members, members_path)
+    members = spark.read.parquet(members_path).dropDuplicates(["kvnr"])
 
     stays = stay_rows(t)
     diag_path = f"{store}/diagnoses"
     if not committed(spark, diag_path):
-        write_parquet(merge_distinct(base.diagnoses, diagnosis_rows(stays), DIAGNOSIS_KEY), diag_path)
-    diagnoses = spark.read.parquet(diag_path)
+        resume_parquet(merge_distinct(base.diagnoses, diagnosis_rows(stays), DIAGNOSIS_KEY), diag_path)
+    diagnoses = spark.read.parquet(diag_path).dropDuplicates(DIAGNOSIS_KEY)
 
     bucket = F.pmod(row_key(*[F.col(c) for c in stays.columns]), F.lit(batches))
     done = 0
@@ -131,13 +132,13 @@ def load(spark: SparkSession, t: Tables, store: str | None = None, batches: int
             continue
         if stop_after is not None and done >= stop_after:
             return Snapshot(members, diagnoses, base.edges), {"stopped": True}
-        write_parquet(edge_rows(stays.where(bucket == b), diagnoses), path)
+        resume_parquet(edge_rows(stays.where(bucket == b), diagnoses), path)
         done += 1
     loaded = spark.read.parquet(f"{store}/edge_batches").drop("batch")
     edges_path = f"{store}/edges"
     if not committed(spark, edges_path):
-        write_parquet(merge_distinct(base.edges, loaded, ["kvnr", *DIAGNOSIS_KEY]), edges_path)
-    edges = spark.read.parquet(edges_path)
+        resume_parquet(merge_distinct(base.edges, loaded, ["kvnr", *DIAGNOSIS_KEY]), edges_path)
+    edges = spark.read.parquet(edges_path).dropDuplicates(["kvnr", *DIAGNOSIS_KEY])
     counts = {"rows_loaded": t.hospital_stays.count()}
     return Snapshot(members, diagnoses, edges), counts
 
@@ -233,14 +234,11 @@ def detach_delete(spark: SparkSession, data_dir: str, kvnrs: list[str] | None =
     return spark.read.parquet(path).select(*EDGE_KEY)
 
 
-def match_one_hop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Diagnosis neighbours and their properties for the listed member numbers.
-
-    The list is every member number in the members table.
-    """
+def match_one_hop(spark: SparkSession, data_dir: str, kvnrs: list[str] | None = None) -> DataFrame:
+    """Diagnosis neighbours and their properties for the listed member numbers, by default all."""
     t = Tables(spark, data_dir)
     snap = stored_graph(spark, data_dir)
-    keys = t.members.select("kvnr").distinct()
+    keys = t.members.select("kvnr").distinct() if kvnrs is None else spark.createDataFrame([(k,) for k in kvnrs], "kvnr string")
     return snap.edges.join(keys, on="kvnr", how="left_semi").select("kvnr", *DIAGNOSIS_KEY)
 
 

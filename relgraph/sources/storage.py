@@ -50,6 +50,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def resume_parquet(df: DataFrame, path: str) -> str:
+    """Write to a folder in which an earlier write may have stopped before its end."""
+    df.write.mode("append").parquet(path)
+    return path
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder and return a DataFrame reading it back."""
     spark = df.sparkSession
