@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.llm.arrays import slices
-from relgraph.llm.tokens import PieceCache, word_pieces
+from relgraph.llm.tokens import CACHE_PIECES, PieceCache, word_pieces
 from relgraph.sources.tables import table_path
 
 _NEVER = 1 << 60
@@ -95,6 +95,8 @@ class BacktrackingBpe:
     def may_follow(self, left: str, right: str) -> bool:
         known = self.fits.get((left, right))
         if known is None:
+            if len(self.fits) > CACHE_PIECES:
+                self.fits.clear()
             known = self.fits[left, right] = self._compare(self._spine(left, 1), self._spine(right, 0))
         return known
 

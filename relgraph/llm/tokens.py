@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 500_000
 #: Letters, then ASCII punctuation without an apostrophe: a word border lies between them.
 _WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-;=-@\[-`{-}~]+)")
 _TWO_BLANKS = re.compile(r"\s\s")
