@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.llm.arrays import LOWER, slices, utf8
+from relgraph.llm.stages import staged
 from relgraph.sources.tables import table_path
 
 SAMPLE_ROWS = 20_000
@@ -126,7 +127,8 @@ def identify_languages(df: DataFrame, text: str = "text", declared: Column | Non
             .withColumn("_guess", F.when(F.array_max("_text") > 0, _best(F.col("_text"))))
             .withColumns({"_suffix": F.element_at(F.split("_host", r"\."), -1), "_domain": F.substring_index("_host", ".", -2)}))
     guesses = rows.select("_declared", "_host", "_suffix", "_domain", "_guess").where("_guess is not null")
-    groups = guesses.groupBy("_declared", "_host", "_suffix", "_domain").agg(_counts(n).alias("c")).select("*", *[F.col("c")[i].alias(f"c{i}") for i in range(n)])
+    groups = staged(guesses.groupBy("_declared", "_host", "_suffix", "_domain").agg(_counts(n).alias("c"))
+                    .select("_declared", "_host", "_suffix", "_domain", *[F.col("c")[i].alias(f"c{i}") for i in range(n)]), "language-evidence")
 
     def summed(*by: str) -> DataFrame:
         return groups.groupBy(*by).agg(F.array(*[F.sum(f"c{i}") for i in range(n)]).alias("_".join(["n", *by])))
