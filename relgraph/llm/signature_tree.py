@@ -191,10 +191,9 @@ def _group_links(docs: DataFrame, meetings: DataFrame, words: int, percent: int)
 
 def _possible_links(meetings: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Documents of different components that bitmaps and sizes do not keep apart, joined to one of each
-    group of such. Documents meet by size class; one near the end of its class also meets the next."""
-    close = (F.col("n") * 100 >= F.pow(F.lit(2.0), F.col("class") + 1) * percent)
+    group of such. ``meetings``: ``(key, meets, id, component)``, where ``meets`` is a size class."""
     sized = meetings.join(sketches.select("id", "n", "bits", "class").dropDuplicates(["id"]), "id").select(
-        "key", F.explode(F.when(close, F.array("class", F.col("class") + 1)).otherwise(F.array("class"))).alias("meets"), "id", "component", "n", "class", "bits")
+        "key", "meets", "id", "component", "n", "class", "bits")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, 2):
@@ -218,6 +217,17 @@ def _possible_links(meetings: DataFrame, sketches: DataFrame, percent: int) -> D
     return sized.repartition("key", "meets").sortWithinPartitions("key", "meets").mapInArrow(compare, "a long, b long")
 
 
+def _distinct_meetings(dealt: DataFrame) -> DataFrame:
+    """``(key, meets, id, component)``: documents that meet by a shingle and a size class, where these belong to
+    several components. A passage makes the same documents meet by many shingles; one of these is kept."""
+    classes = F.sequence("class", "upper")
+    groups = (dealt.select("key", F.explode(classes).alias("meets"), "id", "component").groupBy("key", "meets")
+              .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                   F.bit_xor(F.xxhash64("id")).alias("p"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("q")).where("low < high"))
+    chosen = groups.groupBy("meets", "low", "high", "p", "q").agg(F.min("key").alias("key")).groupBy("key").agg(F.collect_set("meets").alias("chosen"))
+    return dealt.join(chosen, "key").select("key", F.explode(F.array_intersect(classes, "chosen")).alias("meets"), "id", "component")
+
+
 def near_duplicate_components(df: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """``(id, n_shingles, component_id)`` of every row: the size of its set and the smallest id that
     links reach, its own included."""
@@ -247,18 +257,19 @@ def near_duplicate_components(df: DataFrame, id_col: str = "doc_id", text: str =
     equal = ["n", "p", "q"]
     able = sketches.where("n > 0 and id is not null")
     classes = staged(able.groupBy(*equal).agg(F.min("id").alias("first")), "shingle-classes")
-    one_each = able.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "firsts").dropDuplicates(["id"])
+    one_each = able.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "n", "class", "firsts").dropDuplicates(["id"])
     keyed = one_each.select(F.element_at("firsts", 1).alias("key"), "id")
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("key")
     meetings = staged(keyed.join(shared, "key").withColumn("component", F.col("id")), "shingle-meetings")
     links = staged(_group_links(docs, meetings, words, percent), "shingle-links")
     found = staged(connected_components(links, "a", "b"), "shingle-components")
 
-    grouped = one_each.join(found.withColumnRenamed("node", "id"), "id", "left").select(F.explode("firsts").alias("key"), "id", F.coalesce("component", "id").alias("component"))
+    # Documents meet by size class; one near the end of its class also meets the next.
+    upper = F.col("class") + (F.col("n") * 100 >= F.pow(F.lit(2.0), F.col("class") + 1) * percent).cast("int")
+    grouped = one_each.join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        F.explode("firsts").alias("key"), "id", F.coalesce("component", "id").alias("component"), "class", upper.alias("upper"))
     dealt = grouped.repartition("key")  # grouped and joined on this one exchange
-    between = (dealt.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("id").alias("id"))
-               .where("low < high and id is not null").select("key"))  # reads all columns, so that Spark shuffles once for both
-    possible = connected_components(_possible_links(dealt.join(between, "key"), sketches, percent), "a", "b")
+    possible = connected_components(_possible_links(_distinct_meetings(dealt), sketches, percent), "a", "b")
     meetings = staged(possible.select(F.col("node").alias("id"), F.col("component").alias("key")).join(found.withColumnRenamed("node", "id"), "id", "left")
                       .select("key", "id", F.coalesce("component", "id").alias("component")), "shingle-meetings")
     more = staged(_group_links(docs, meetings, words, percent), "shingle-links")
