@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relgraph.functions.hashing import seeded_key
+from relgraph.sources.storage import materialize
 
 CHUNK = 1 << 20
 
@@ -93,6 +94,20 @@ def number_rows(df: DataFrame, id_col: str, order: Sequence[Column],
     return out.drop("_tot")
 
 
+def rank_values(df: DataFrame, col: str, rank_col: str = "code") -> DataFrame:
+    """Each distinct value of ``col`` with its place, from 0, in sorted order; null comes last. Values are
+    dealt out by range and numbered within each range, so their number is not limited."""
+    values = df.select(col).distinct()
+    ranges = materialize(values.where(F.col(col).isNotNull()).repartitionByRange(col)
+                         .withColumn("_range", F.spark_partition_id()), "sorted_values")
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_start"))  # one row a partition
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(col)) - 1
+    ranked = ranges.join(F.broadcast(starts), "_range").select(col, (F.col("_start") + within).alias(rank_col))
+    return ranked.unionByName(values.where(F.col(col).isNull()).select(col, F.lit(ranges.count()).cast("long").alias(rank_col)))
+
+
 def exact_split(df: DataFrame, key: str, seed: int = 42, mode_col: str = "mode",
                 rank_col: str | None = None, cuts: tuple[int, int] = (6, 8)) -> DataFrame:
     """Seeded shuffle with exact sizes: floor(0.6n) train, floor(0.8n) - floor(0.6n)

@@ -102,10 +102,11 @@ def tabular_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.lit(name).alias("model_name"))
 
 
-def text_pipeline(reg: float) -> Pipeline:
-    """White-space tokens, each marked present or absent, then a logistic regression."""
+def text_pipeline(reg: float, vocabulary: int) -> Pipeline:
+    """White-space tokens, each marked present or absent, then a logistic regression. ``vocabulary``: how
+    many distinct tokens there are at most."""
     tokens = RegexTokenizer(inputCol="history", outputCol="tokens", pattern="\\s+", toLowercase=False)
-    present = CountVectorizer(inputCol="tokens", outputCol="features", binary=True)
+    present = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=vocabulary)
     model = LogisticRegression(maxIter=200, regParam=reg, featuresCol="features", labelCol="label_d")
     return Pipeline(stages=[tokens, present, model])
 
@@ -122,9 +123,10 @@ def history_text_classifier(spark: SparkSession, data_dir: str,
     hist = hist.withColumn("label_d", F.col("label").cast("double"))
     train = hist.where(F.col("mode") == "train")
     validate = hist.where(F.col("mode") == "validate")
+    vocabulary = max(train.select(F.explode(F.split("history", "\\s+"))).distinct().count(), 1)
     best = None
     for reg in regs:
-        fitted = text_pipeline(reg).fit(train)
+        fitted = text_pipeline(reg, vocabulary).fit(train)
         acc = split_accuracy(fitted.transform(validate), label="label_d").first()
         value = acc["accuracy"] if acc else 0.0
         if best is None or value > best[1]:

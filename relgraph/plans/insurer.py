@@ -16,7 +16,7 @@ from relgraph.functions.encoders import (fit_max_abs, fit_standard, fit_vocabula
                                          not_test, rank_code, standard)
 from relgraph.functions.text import code_letter, letter_indicator, trim_ws
 from relgraph.operators.aggregates import letter_count_array, letter_counts, zero_counts
-from relgraph.operators.ids import exact_split
+from relgraph.operators.ids import exact_split, rank_values
 from relgraph.sources.storage import materialize, new_path, write_parquet
 from relgraph.sources.tables import Tables
 
@@ -146,10 +146,7 @@ SELECT r.kvnr, r.rows, d.distinct_records FROM r JOIN d ON r.kvnr = d.kvnr WHERE
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct department value with its rank among sorted distinct values (null last)."""
-    stays = Tables(spark, data_dir).hospital_stays
-    vocab = fit_vocabulary(stays, "department")
-    distinct = stays.select("department").distinct()
-    return distinct.select("department", rank_code(F.col("department"), vocab).alias("code"))
+    return rank_values(Tables(spark, data_dir).hospital_stays, "department")
 
 
 LABEL_ENCODE_SQL = """

@@ -99,6 +99,14 @@ def letter_vector(letter: Column) -> Column:
     return F.concat(letter_indicator(letter), F.array(other))
 
 
+def with_ordered_letter(features: Column) -> Column:
+    """Event features followed by 26 marks: whether the code's letter is a or later, b or later, and so on.
+    Rules on ranges of letters are then learnt from far fewer persons."""
+    x = features.cast("array<double>")
+    place = F.array_position(F.slice(x, 1, 26), F.lit(1.0))
+    return F.concat(x, F.transform(F.sequence(F.lit(1), F.lit(26)), lambda i: (place >= i).cast("double")))
+
+
 def event_nodes(t: Tables, persons_table: DataFrame | None = None, seed: int = SEED) -> DataFrame:
     """Every diagnosis and drug row as an event node row (repeats stay separate)."""
     nodes = persons_table if persons_table is not None else person_nodes(t, seed=seed)
