@@ -160,3 +160,10 @@ def collate(nodes: DataFrame, batches: DataFrame) -> DataFrame:
     out = local.join(counts, on=["graph_id", "node_type"], how="inner")
     return out.select("batch_id", "node_type", (F.col("_off") + F.col("_local")).alias("batch_node_id"),
                       F.col("position").alias("graph_index"), "graph_id", "node_key")
+
+
+def packed_edges(packed: DataFrame, seed_type: str) -> DataFrame:
+    """Edges from each neighbour to its graph's seed, in the node numbers that ``collate`` gave them."""
+    seeds = packed.where(F.col("node_type") == seed_type).select("graph_id", F.col("batch_node_id").alias("dst"))
+    return (packed.where(F.col("node_type") != seed_type).join(seeds, on="graph_id", how="inner")
+            .select("batch_id", "graph_index", "node_type", F.col("batch_node_id").alias("src"), "dst"))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from relgraph.operators.graph import (Graph, check_constant_width, collate, dangling_count,
                                       ego_subgraphs, foreign_key_edges, mark_dangling, metadata,
-                                      node_table, number_nodes, to_homogeneous, to_undirected)
+                                      node_table, number_nodes, packed_edges, to_homogeneous, to_undirected)
 from relgraph.operators.ids import fixed_batches
 from relgraph.sources.storage import materialize, new_path, write_parquet
 from relgraph.sources.tables import Tables
@@ -256,7 +256,8 @@ def ego_subgraphs_job(spark: SparkSession, data_dir: str, split: str = "train")
 
 def collate_graphs(spark: SparkSession, data_dir: str, batch_size: int = 32, seed: int = 0,
                    epoch: int = 0) -> DataFrame:
-    """Batches of train loan ego graphs packed as disjoint unions with offset node ids."""
+    """Batches of train loan ego graphs packed as disjoint unions with offset node ids. The edges,
+    renumbered likewise, are written beside them."""
     from relgraph.plans.loans import labelled_loans
     rows = loan_ego_rows(loan_graph(spark, data_dir), "train")
     train = labelled_loans(Tables(spark, data_dir).loans).where(F.col("split") == "train").select("loan_id")
@@ -267,7 +268,10 @@ def collate_graphs(spark: SparkSession, data_dir: str, batch_size: int = 32, see
     packed = collate(nodes.drop("trans_id"), batches)
     packed = packed.join(nodes.select("graph_id", "node_type", "node_key", "trans_id"),
                          on=["graph_id", "node_type", "node_key"], how="inner")
-    return packed.select("batch_id", "node_type", "batch_node_id", "graph_index", "graph_id", "trans_id")
+    packed = materialize(packed.select("batch_id", "node_type", "batch_node_id", "graph_index", "graph_id", "trans_id"),
+                         "packed_loan_graphs")
+    write_parquet(packed_edges(packed, "loan"), new_path(spark, "packed_loan_edges"))
+    return packed
 
 
 def toy_seed_batches(spark: SparkSession, data_dir: str, split: str = "train", batch_size: int = 32,
