@@ -5,8 +5,9 @@ written once in full and later without its prefix, or one with a typing variant.
 its variables are the tokens that hold a digit or an @ sign, its labels the four kinds and ``none``.
 Each token has potentials for its shape and context; neighbouring tokens share one, and so do distant
 tokens that are equal or end in the same digits (the skip chain). A token that a pattern covers has its
-label given. Messages are passed along all links until labels agree across the document. Another token
-is added if a skip links it to a given one and its probability for a kind reaches ``threshold``.
+label given. Messages are passed along all links until labels agree across the document. However often
+a token is repeated, each repeat is linked to a given one directly. It is added if its probability for a
+kind reaches ``threshold``.
 
 Weights are fitted by pseudo-likelihood on at most ``SAMPLE_ROWS`` rows that may hold personal data,
 labelled by the patterns. Null and empty texts hold nothing.
@@ -24,12 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relgraph.llm.components import joining_links
 from relgraph.sources.tables import table_path
 
 FEATURES = 12
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS = 2000
-GIVEN = 50.0
+GIVEN = 1e9  # outweighs the messages of any number of links
 AGREEMENT = 8.0  # how strongly equal tokens agree before any row says otherwise
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
@@ -122,6 +124,23 @@ def links(text: str, spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarr
     return tuple(np.array(sorted(x), np.int64).reshape(-1, 2) for x in (chain, skip))
 
 
+def given_links(skip: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The skip links with each token that they connect to a given one, over any number of others, linked
+    to the latest given one before it or else the first after it; and which tokens these are."""
+    group = joining_links(skip[:, 0], skip[:, 1], len(labels)).tolist()
+    source = np.full(len(labels), -1)
+    for order in (range(len(labels) - 1, -1, -1), range(len(labels))):
+        given: dict[int, int] = {}
+        for i in order:
+            if labels[i] < 4:
+                given[group[i]] = i
+            elif group[i] in given:
+                source[i] = given[group[i]]
+    held = source >= 0
+    others = skip[~held[skip].any(axis=1)]
+    return np.concatenate([others, np.stack([source[held], np.flatnonzero(held)], axis=1)]), held
+
+
 def covered(spans: list[tuple[int, int]], found: list[Span]) -> np.ndarray:
     """The kind of the pattern that covers each token, or 4."""
     labels = np.full(len(spans), 4)
@@ -193,11 +212,9 @@ class SkipChainField:
         places = tokens(text)
         labels = covered(places, base)
         chain, skip = links(text, places)
+        skip, held = given_links(skip, labels)
         p = self.marginals(features(text, places), labels, chain, skip)[:, :4]
-        held = np.zeros(len(places), bool)
-        held[skip[(labels[skip[:, 1]] < 4)][:, 0]] = True
-        held[skip[(labels[skip[:, 0]] < 4)][:, 1]] = True
-        added = [(int(p[i].argmax()), *places[i]) for i in np.flatnonzero((labels == 4) & held & (p.max(axis=1) >= threshold))]
+        added = [(int(p[i].argmax()), *places[i]) for i in np.flatnonzero(held & (p.max(axis=1) >= threshold))]
         return base, sorted(base + added)
 
 

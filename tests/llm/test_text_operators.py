@@ -148,6 +148,16 @@ def test_personal_data_by_pattern_and_by_repetition():
     assert same == base and [text[a:b] for k, a, b in set(every) - set(base)] == ["301234567"]
 
 
+def test_personal_data_repeated_many_times():
+    """All addresses and numbers are made up."""
+    field = skip_chain_crf.SkipChainField.fit([f"ring +1 (555) 010-{i:04d} or write to user{i}@example.com, room {i} of 250" for i in range(200)])
+    for repeats in (3, 40):
+        text = "first 301234567 then" + " call +49-301234567" + " or 301234567" * repeats + " in room 250"
+        same, every = field.spans(text, 0.9)
+        assert [text[a:b] for _, a, b in same] == ["+49-301234567"]
+        assert [text[a:b] for _, a, b in sorted(set(every) - set(same))] == ["301234567"] * (repeats + 1)
+
+
 def test_personal_data_of_odd_texts(spark, docs):
     field = skip_chain_crf.SkipChainField.fit([])
     rows = docs.select("text", skip_chain_crf.find_personal_data(field, docs.text).alias("f")).collect()
