@@ -2,7 +2,7 @@
 
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers. They miss a number that is
 written once in full and later without its prefix, or one with a typing variant. The field finds these:
-its variables are the tokens that hold a digit or an @ sign, its labels the four kinds and ``none``.
+its variables are the tokens that hold a digit or an @ sign (a number in groups is one), its labels the four kinds and ``none``.
 Each token has potentials for its shape and context; neighbouring tokens share one, and so do distant
 tokens that are equal or end in the same digits (the skip chain). A token that a pattern covers has its
 label given. Messages are passed along all links until labels agree across the document. However often
@@ -16,6 +16,7 @@ labelled by the patterns. Null and empty texts hold nothing.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -40,6 +41,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARKS = re.compile(r"[0-9@]+")
 _BLANK = re.compile(r"\s")
+_DIGITS = re.compile(r"[0-9]+")
+_GROUPS = re.compile(r"[0-9]+(?:(?:[ \xa0.-]|[ \xa0.-]?[()][ \xa0.-]?)[0-9]+)+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 Span = tuple[int, int, int]
@@ -75,8 +78,40 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-def tokens(text: str) -> list[tuple[int, int]]:
-    """Runs between blanks that hold a digit or an @ sign."""
+def grouped_numbers(text: str, base: list[Span]) -> list[tuple[int, int]]:
+    """Numbers written in groups with blanks between them: the cards and phones of ``base``, and others that
+    end in the same seven digits as one of these. A number reaches back as far as its digits agree."""
+    known, taken = defaultdict(set), sorted((start, end) for _, start, end in base)
+    numbers = [(start, end) for kind, start, end in base if kind >= 2]
+    for start, end in numbers:
+        digits = _NOT_DIGIT.sub("", text[start:end])
+        known[digits[-7:]].add(digits)
+    for run in _GROUPS.finditer(text) if known else ():
+        groups = [g.span() for g in _DIGITS.finditer(text, *run.span())]
+        last = len(groups) - 1
+        while last >= 0:
+            digits, first, same = "", last + 1, set()
+            for i in range(last, -1, -1):
+                digits = text[slice(*groups[i])] + digits
+                if same and not any(n.endswith(digits.lstrip("0")) for n in same):
+                    break
+                if len(digits) >= 7:
+                    same = same or known.get(digits[-7:], set())
+                    if not same:
+                        break
+                    first = i
+            if first <= last:
+                start, end = groups[first][0], groups[last][1]
+                start -= text[start - 1:start] == "(" and ")" in text[start:end]
+                before = bisect_left(taken, (end,)) - 1
+                if before < 0 or taken[before][1] <= start:
+                    numbers.append((start, end))
+            last = min(first, last) - 1
+    return sorted(n for n in numbers if _BLANK.search(text, *n))
+
+
+def tokens(text: str, base: list[Span]) -> list[tuple[int, int]]:
+    """Numbers in groups, and other runs between blanks that hold a digit or an @ sign."""
     found, end = [], 0
     for mark in _MARKS.finditer(text):
         if mark.start() < end:
@@ -87,7 +122,9 @@ def tokens(text: str) -> list[tuple[int, int]]:
         blank = _BLANK.search(text, mark.end())
         end = blank.start() if blank else len(text)
         found.append((start, end))
-    return found
+    numbers = grouped_numbers(text, base)
+    after = [bisect_right(numbers, start, key=lambda n: n[1]) for start, _ in found]
+    return sorted(numbers + [t for t, i in zip(found, after) if i == len(numbers) or numbers[i][0] >= t[1]])
 
 
 def features(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
@@ -163,8 +200,9 @@ class SkipChainField:
         """Gradient ascent on the pseudo-likelihood: each label given its token and its neighbours' labels."""
         rows, near, far, truth = [np.zeros((0, FEATURES))], [np.zeros((0, 5))], [np.zeros((0, 5))], [np.zeros(0, np.int64)]
         for text in texts:
-            spans = tokens(text)
-            labels = covered(spans, pattern_spans(text))
+            base = pattern_spans(text)
+            spans = tokens(text, base)
+            labels = covered(spans, base)
             rows.append(features(text, spans))
             truth.append(labels)
             for out, pairs in zip((near, far), links(text, spans)):
@@ -209,7 +247,7 @@ class SkipChainField:
         base = pattern_spans(text)
         if not base:  # without a find in the document nothing supports a label
             return base, base
-        places = tokens(text)
+        places = tokens(text, base)
         labels = covered(places, base)
         chain, skip = links(text, places)
         skip, held = given_links(skip, labels)

@@ -158,6 +158,18 @@ def test_personal_data_repeated_many_times():
         assert [text[a:b] for _, a, b in sorted(set(every) - set(same))] == ["301234567"] * (repeats + 1)
 
 
+@pytest.mark.parametrize("first, later", [
+    ("+1 555 010 1234", "555 010 1234"), ("+1 555 010 1234", "(555) 010-1234"), ("+1 555 010 1234", "5550101234"),
+    ("+49 301234567", "0301 234 567"), ("+49 301234567", "030 123 45 67")])
+def test_personal_data_repeated_in_groups(first, later):
+    """All addresses and numbers are made up."""
+    field = skip_chain_crf.SkipChainField.fit([f"ring +1 (555) 010-{i:04d} or write to user{i}@example.com, room {i} of 250" for i in range(200)])
+    text = f"In 2020 call {first}, later {later} or {later} from room 12 {later} 20 times, not 555 010 9999"
+    same, every = field.spans(text, 0.9)
+    assert [text[a:b] for _, a, b in same] == [first]
+    assert [text[a:b] for _, a, b in sorted(set(every) - set(same))] == [later] * 3
+
+
 def test_personal_data_of_odd_texts(spark, docs):
     field = skip_chain_crf.SkipChainField.fit([])
     rows = docs.select("text", skip_chain_crf.find_personal_data(field, docs.text).alias("f")).collect()
