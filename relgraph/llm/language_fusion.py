@@ -5,8 +5,9 @@ the evidence of the declared language and of the host's address suffix, and to a
 The likelihoods of declarations and suffixes, and the host priors, are grouped counts over all rows;
 a host's prior is smoothed towards that of its domain, and this one towards the whole corpus.
 
-The character models are fitted on at most ``SAMPLE_ROWS`` rows that declare a language (about; a
-seeded sample), and cover the ``MAX_LANGUAGES`` most declared ones. Text that is a hundred times less
+Every declared language has a character model. The models are fitted on a seeded sample of about
+``SAMPLE_ROWS`` rows that declare a language, or more where there are many languages: each has
+``LEAST_ROWS`` if it is declared so often. A model takes ``BUCKETS`` numbers of memory. Text that is a hundred times less
 likely under every language than under equally likely characters has the language ``und``
 (undetermined), as have null and empty texts and those without a letter. Missing declarations, suffixes and hosts count as no evidence.
 """
@@ -25,7 +26,7 @@ from relgraph.llm.stages import staged
 from relgraph.sources.tables import table_path
 
 SAMPLE_ROWS = 20_000
-MAX_LANGUAGES = 64
+LEAST_ROWS = 300
 BUCKETS = 1 << 14
 SALTS = 16
 _LETTERS = np.zeros(256, np.uint8)
@@ -51,12 +52,12 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_models(df: DataFrame, text: str, declared: str, sample_rows: int = SAMPLE_ROWS) -> dict[str, np.ndarray]:
     """Log-probabilities of hashed trigrams by declared language."""
     labelled = df.where(F.col(declared).isNotNull()).select(F.col(declared).alias("language"), F.col(text).alias("text"))
-    sizes = labelled.groupBy("language").count().orderBy(F.desc("count"), "language").limit(MAX_LANGUAGES).collect()
+    sizes = labelled.groupBy("language").count().collect()
     total = sum(r["count"] for r in sizes)
     if not total:
         return {}
     known = [r["language"] for r in sizes]
-    fractions = {r["language"]: min(1.0, max(sample_rows / total, sample_rows / len(known) / r["count"])) for r in sizes}
+    fractions = {r["language"]: min(1.0, max(sample_rows / total, max(sample_rows / len(known), LEAST_ROWS) / r["count"])) for r in sizes}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -73,7 +74,7 @@ def fit_models(df: DataFrame, text: str, declared: str, sample_rows: int = SAMPL
     partial = labelled.sampleBy("language", fractions, seed=7).mapInArrow(count, "language string, counts array<long>")
     sums = partial.select("language", F.posexplode("counts").alias("bucket", "n")).where("n > 0").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
     models = {name: np.full(BUCKETS, 0.5) for name in known}
-    for r in sums.toLocalIterator():  # at most MAX_LANGUAGES * BUCKETS rows
+    for r in sums.toLocalIterator():  # at most BUCKETS rows a language
         models[r["language"]][r["bucket"]] += r["n"]
     return {name: np.log(counts / counts.sum()) for name, counts in sorted(models.items())}
 
@@ -101,11 +102,6 @@ def _best(scores: Column) -> Column:
     return F.array_position(scores, F.array_max(scores)).cast("int")
 
 
-def _counts(n: int) -> Column:
-    """How often each language is the best guess of a group's rows."""
-    return F.array(*[F.count_if(F.col("_guess") == i + 1).cast("double") for i in range(n)])
-
-
 def _smoothed(counts: Column, prior: Column, strength: float) -> Column:
     total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
     return F.zip_with(counts, prior, lambda c, p: (c + strength * p) / (total + strength))
@@ -126,30 +122,32 @@ def identify_languages(df: DataFrame, text: str = "text", declared: Column | Non
     rows = (rows.withColumn("_text", _text_evidence(models)(F.col(text)))
             .withColumn("_guess", F.when(F.array_max("_text") > 0, _best(F.col("_text"))))
             .withColumns({"_suffix": F.element_at(F.split("_host", r"\."), -1), "_domain": F.substring_index("_host", ".", -2)}))
-    guesses = rows.select("_declared", "_host", "_suffix", "_domain", "_guess").where("_guess is not null")
-    groups = staged(guesses.groupBy("_declared", "_host", "_suffix", "_domain").agg(_counts(n).alias("c"))
-                    .select("_declared", "_host", "_suffix", "_domain", *[F.col("c")[i].alias(f"c{i}") for i in range(n)]), "language-evidence")
+    groups = staged(rows.where("_guess is not null").groupBy("_declared", "_host", "_suffix", "_domain", "_guess")
+                    .agg(F.count(F.lit(1)).cast("double").alias("c")), "language-evidence")
 
     def summed(*by: str) -> DataFrame:
-        return groups.groupBy(*by).agg(F.array(*[F.sum(f"c{i}") for i in range(n)]).alias("_".join(["n", *by])))
-
-    whole = summed().first()[0]
-    corpus = [((c or 0.0) + 1) / (sum(x or 0.0 for x in whole) + n) for c in whole]
+        """How often each language is the best guess of a group's rows."""
+        counts = (groups.groupBy(*by, "_guess").agg(F.sum("c").alias("c")).groupBy(*by)
+                  .agg(F.map_from_entries(F.collect_list(F.struct("_guess", "c"))).alias("c")))
+        every = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.coalesce(F.try_element_at("c", i), F.lit(0.0)))
+        return counts.select(*by, every.alias("_".join(["n", *by])))
+
+    whole = {r["_guess"]: r["c"] for r in groups.groupBy("_guess").agg(F.sum("c").alias("c")).collect()}
+    corpus = [(whole.get(i + 1, 0.0) + 1) / (sum(whole.values()) + n) for i in range(n)]
     corpus_column = F.array(*map(F.lit, corpus))
 
     def likelihood(counts: Column) -> Column:
         """Log of a value's share among the rows of each language, but for a factor they share."""
         share = F.zip_with(_smoothed(counts, corpus_column, strength), corpus_column, lambda p, c: F.ln(p / c))
-        return F.coalesce(share, F.array(*[F.lit(0.0)] * n))
+        return F.coalesce(share, F.array_repeat(F.lit(0.0), n))
 
     hosts = (summed("_host", "_domain", "_suffix").where("_host is not null").join(summed("_domain"), "_domain").join(summed("_suffix"), "_suffix")
              .withColumn("_prior", _smoothed(F.col("n__host__domain__suffix"), _smoothed(F.col("n__domain"), corpus_column, strength), strength))
              .select("_host", "_prior", likelihood(F.col("n__suffix")).alias("_by_suffix"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")))
-    declared_rows = summed("_declared").where("_declared is not null").orderBy(F.desc(F.aggregate("n__declared", F.lit(0.0), lambda a, x: a + x))).limit(1000)
-    known = declared_rows.select("_declared", likelihood(F.col("n__declared")).alias("_by_declared"))
+    known = summed("_declared").where("_declared is not null").select("_declared", likelihood(F.col("n__declared")).alias("_by_declared"))
     rows = (rows.withColumn("_salt", F.pmod(F.xxhash64(text), F.lit(SALTS)).cast("int")).join(hosts, ["_host", "_salt"], "left")
             .join(F.broadcast(known), "_declared", "left"))
-    zero = F.array(*[F.lit(0.0)] * n)
+    zero = F.array_repeat(F.lit(0.0), n)
     add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
     prior = F.transform(F.coalesce("_prior", corpus_column ), lambda p: F.ln(p))
     scores = add(add(F.col("_text"), F.coalesce("_by_declared", zero)), add(F.coalesce("_by_suffix", zero), prior))

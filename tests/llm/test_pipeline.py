@@ -15,3 +15,9 @@ def test_stages_on_odd_documents(spark, odd_dir):
     assert all(t and not pattern_spans(t) for t in texts)
     packed = corpus_pipeline.STAGES[4][1](spark, docs, odd_dir)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_documents_stay_if_no_language_is_declared(spark):
+    rows = [(1, "A text in some language.", None), (2, "Ein anderer Text.", None), (3, "12 %", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame([(*r, "web", 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [(1, "und"), (2, "und")]

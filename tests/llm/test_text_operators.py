@@ -197,6 +197,19 @@ def test_language_from_text_declaration_and_host(spark):
     assert (found[100], found[101], found[102], found[103], found[104]) == ("de", "und", "und", "und", "en")
 
 
+def test_every_declared_language_has_a_model(spark):
+    """Languages of made-up words; the last ones are declared least often."""
+    from pyspark.sql import functions as F
+
+    rnd, rows = random.Random(3), []
+    for k in range(70):
+        words = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)]
+        rows += [(100 * k + i, " ".join(rnd.choices(words, k=40)), None if i == 0 else f"x{k}") for i in range(5 if k < 60 else 4)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.language for r in language_fusion.identify_languages(df, "text", F.col("lang")).collect()}
+    assert found == {i: f"x{i // 100}" for i, _, _ in rows}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.remove_repeats(none).count() == 0
