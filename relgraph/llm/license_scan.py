@@ -4,7 +4,8 @@ Every run of three words of every document is joined with the places where known
 same run. Matches of one copy of a template lie on one diagonal: their place in the document less
 their place in the template is the same. Votes are counted by diagonal, neighbouring diagonals are
 merged, since a changed text shifts by a few words, and each merged span is verified by the share of
-the template that it covers. A phrase counts only where its own diagonal holds all of it.
+the template that it covers. The words that tell licenses apart, such as a version number or
+"noncommercial", must all be there. A phrase counts only where its own diagonal holds all of it.
 
 Words are runs of digits, letters and characters outside ASCII; A-Z match a-z. Null and empty texts
 have no words and no labels. The templates are a short fixed list, so their table is broadcast.
@@ -12,6 +13,7 @@ have no words and no labels. The templates are a short fixed list, so their tabl
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,22 +27,31 @@ from relgraph.sources.tables import table_path
 
 GRAM = 3
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Public license notices and the opening sentences of license texts.
+_GNU = [("gpl-2", "", "2"), ("gpl-3", "", "3"), ("lgpl-2", "library ", "2"), ("lgpl-2.1", "lesser ", "2 1"), ("lgpl-3", "lesser ", "3"), ("agpl-3", "affero ", "3")]
+_FREE = "this program is free software you can redistribute it and or modify it under the terms of the"
+_CREATIVE_COMMONS = {
+    "cc-by": ["{}"], "cc-by-sa": ["sharealike {}", "share alike {}"], "cc-by-nc": ["noncommercial {}", "non commercial {}"],
+    "cc-by-nd": ["noderivatives {}", "noderivs {}"], "cc-by-nc-sa": ["noncommercial sharealike {}", "non commercial share alike {}"],
+    "cc-by-nc-nd": ["noncommercial noderivatives {}", "noncommercial noderivs {}"]}
+#: Public license notices and the opening sentences of license texts. Words in brackets tell a license from others.
 NOTICES = {
     "mit": ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
             "documentation files the software to deal in the software without restriction"],
-    "apache-2": ["licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"],
-    "gpl-3": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
-              "as published by the free software foundation either version 3 of the license or at your option any later version",
-              "licensed under the gnu general public license version 3"],
-    "gpl-2": ["licensed under the gnu general public license version 2"],
+    "apache-2": ["licensed under the [apache license version 2 0] the license you may not use this file except in compliance with the license"],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following "
             "conditions are met"],
-    "mpl-2": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
+    "mpl-2": ["this source code form is subject to the terms of the [mozilla public license v 2 0]"],
     "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"],
-    "cc-by-sa": ["this work is licensed under a creative commons attribution sharealike 4 0 international license"],
-    "cc-by": ["this work is licensed under a creative commons attribution 4 0 international license"],
     "all-rights-reserved": ["all rights reserved no part of this publication may be reproduced"],
+} | {
+    label: [f"{_FREE} [gnu {kind}general public license] as published by the free software foundation either [version {version} of] the license "
+            "or at your option any later version",
+            f"{_FREE} [gnu {kind}general public license version {version}] as published by the free software foundation",
+            f"licensed under the [gnu {kind}general public license version {version}]",
+            f"licensed under the [gnu {kind}general public license v{version}]"] for label, kind, version in _GNU
+} | {
+    label: [f"this work is licensed under a creative [commons attribution {terms.format(version)}] {port} license"
+            for terms in kinds for version, port in (("4 0", "international"), ("3 0", "unported"))] for label, kinds in _CREATIVE_COMMONS.items()
 }
 
 
@@ -77,35 +88,39 @@ def word_grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def template_table(spark: SparkSession, phrases: dict[str, str], notices: dict[str, list[str]]) -> DataFrame:
-    """One row for each run of three words of each template."""
+    """One row for each run of three words of each template. ``telling``: whether it lies within brackets."""
     templates = [(t, label, True) for t, label in phrases.items()] + [(t, label, False) for label, texts in notices.items() for t in texts]
     rows = []
     for number, (text, label, phrase) in enumerate(templates):
         grams = gram_hashes(_words(pa.array([text]))[0], GRAM).view(np.int64).tolist()
         if not grams:
             raise ValueError(f"a template needs {GRAM} words: {text}")
-        rows += [(h, i, number, len(grams), label, phrase) for i, h in enumerate(grams)]
-    return spark.createDataFrame(rows, "gram long, at int, template int, grams int, label string, phrase boolean")
+        telling = set()
+        for part in re.finditer(r"\[([^]]*)\]", text):
+            first = len(text[:part.start()].split())
+            telling.update(range(first, first + len(part[1].split()) - GRAM + 1))
+        rows += [(h, i, i in telling, number, len(grams), len(telling), label, phrase) for i, h in enumerate(grams)]
+    return spark.createDataFrame(rows, "gram long, at int, telling boolean, template int, grams int, needed int, label string, phrase boolean")
 
 
 def license_spans(df: DataFrame, id_col: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES,
                   notices: dict[str, list[str]] = NOTICES, shift: int = 3, coverage: float = 0.7) -> DataFrame:
     """The verified spans: ``(id, label, phrase, first_word, end_word, coverage)``. Diagonals at most
-    ``shift`` words apart are merged; a notice needs ``coverage`` of its runs, and of notices that
+    ``shift`` words apart are merged; a notice needs ``coverage`` of its runs and all telling ones, and of notices that
     start at one word the fullest counts. Rows that share an id are read as one document."""
     grams = df.select(F.col(id_col).alias("id"), F.posexplode(word_grams(F.col(text))).alias("place", "gram"))
     hits = grams.join(F.broadcast(template_table(df.sparkSession, phrases, notices)), "gram")
-    template = ["id", "template", "grams", "label", "phrase"]
+    template = ["id", "template", "grams", "needed", "label", "phrase"]
     votes = (hits.withColumn("diagonal", F.col("place") - F.col("at")).groupBy(*template, "diagonal")
-             .agg(F.collect_set("at").alias("held"), F.min("place").alias("first"), F.max("place").alias("last")))
+             .agg(F.collect_set("at").alias("held"), F.collect_set(F.when(F.col("telling"), F.col("at"))).alias("told"), F.min("place").alias("first"), F.max("place").alias("last")))
     by_diagonal = Window.partitionBy("id", "template").orderBy("diagonal")
     apart = F.coalesce((F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > shift)).cast("int"), F.lit(1))
     merged = (votes.withColumn("apart", apart).withColumn("span", F.sum("apart").over(by_diagonal)).groupBy(*template, "span")
-              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("held"), F.min("first").alias("first_word"),
+              .agg(*[F.size(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("held", "told")], F.min("first").alias("first_word"),
                    (F.max("last") + GRAM).alias("end_word")))
     at_place = Window.partitionBy("id", "phrase", "first_word")
     return (merged.withColumn("coverage", F.col("held") / F.col("grams"))
-            .where(F.col("coverage") >= F.when(F.col("phrase"), 1.0).otherwise(coverage))
+            .where("told = needed").where(F.col("coverage") >= F.when(F.col("phrase"), 1.0).otherwise(coverage))
             .withColumn("best", F.max("coverage").over(at_place)).where("phrase or coverage = best")
             .select("id", "label", "phrase", "first_word", "end_word", "coverage"))
 

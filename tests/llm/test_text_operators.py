@@ -185,6 +185,18 @@ def test_license_phrases_and_notices(spark):
     assert [(r.id, r.label) for r in spans if not r.phrase] == [(2, "mit")]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    work = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {"gpl-2": gnu.format("", "2"), "gpl-3": gnu.format("", "3"), "lgpl-2.1": gnu.format("Lesser ", "2.1"), "lgpl-3": gnu.format("Lesser ", "3"),
+             "agpl-3": gnu.format("Affero ", "3"), "cc-by": work.format(""), "cc-by-nc": work.format("-NonCommercial"), "cc-by-sa": work.format("-ShareAlike"),
+             "cc-by-nc-nd": work.format("-NonCommercial-NoDerivatives")}
+    texts |= {f"{k} only": f"Licensed under the GNU General Public License version {k[-1]}." for k in ("gpl-2", "gpl-3")}
+    spans = license_scan.license_spans(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert sorted((r.id, r.label) for r in spans) == sorted((k, k.split()[0]) for k in texts)
+
+
 def test_language_from_text_declaration_and_host(spark):
     from pyspark.sql import functions as F
 
