@@ -116,3 +116,31 @@ def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
                 kept = []
     if kept:
         yield pa.Table.from_batches(kept)
+
+
+def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
+    """Byte spans as an array of texts."""
+    stops = np.cumsum(ends - starts)
+    at = np.arange(stops[-1] if len(stops) else 0) + np.repeat(ends - stops, ends - starts)
+    return pa.Array.from_buffers(kind, len(starts), [None, pa.py_buffer(np.append(0, stops).astype(np.int32)), pa.py_buffer(data[at])])
+
+
+def blank_separated(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The given words in a row, each followed by one blank, with their new starts and ends."""
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts] = 1
+    inside[ends] -= 1  # a word may start where another text's last one ends
+    stops = np.cumsum(ends - starts + 1)
+    out = np.full(stops[-1] if len(stops) else 0, 0x20, np.uint8)
+    filled = np.ones(len(out), bool)
+    filled[stops - 1] = False
+    out[filled] = data[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]
+    return out, stops - 1 - (ends - starts), stops - 1
+
+
+def sequence_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of word hashes, equal for equal runs wherever they stand."""
+    up, down = _power_tables(len(words) + 1)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:len(words)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
