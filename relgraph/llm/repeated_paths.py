@@ -98,7 +98,7 @@ def repeated_paths(df: DataFrame, id_col: str = "doc_id", text: str = "text", k:
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, walk in walks(batches):
             kept, edges, follows = walk.edges(shared)
-            leads = np.append(follows[1:], False)
+            leads = np.append(follows[1:], False)[:len(kept)]
             before, after = np.zeros(len(kept), np.uint64), np.zeros(len(kept), np.uint64)
             before[follows] = walk.words[walk.at[kept[follows]] - 1]
             after[leads] = walk.words[walk.at[kept[leads]] + k]

@@ -49,6 +49,7 @@ def test_repeated_rows_rows_without_id_and_no_rows(spark):
     found = sorted((r.doc_id or 0, r.n_words, r.n_removed, r.kept_words) for r in repeated_paths.remove_repeated_words(df).collect())
     assert found == [(0, 30, 0, text), (7, 30, 0, text), (7, 30, 0, text), (8, 31, 30, "end"), (9, 0, 0, "")]
     assert repeated_paths.remove_repeated_words(df.limit(0)).count() == 0
+    assert [r.n_removed for r in repeated_paths.remove_repeated_words(df.where("doc_id = 9")).collect()] == [0]
 
 
 def test_paths_end_where_walks_part(spark):
