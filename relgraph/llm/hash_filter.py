@@ -13,6 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relgraph.llm.stages import released_shuffles
+
 FILTER_BITS = 1 << 27  # 16 MB
 _BUCKET = 1 << 15  # bits of one value of bitmap_construct_agg
 
@@ -20,10 +22,11 @@ _BUCKET = 1 << 15  # bits of one value of bitmap_construct_agg
 def hash_filter(hashes: DataFrame, column: str = "hash", bits: int = FILTER_BITS) -> Broadcast:
     """Mark the values of a long column. ``bits`` is a power of two and at least 32768."""
     place = F.expr(f"pmod({column}, {bits}) + 1")
-    marked = hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     found = np.zeros((bits // _BUCKET, _BUCKET // 8), np.uint8)
-    for bucket, value in marked.collect():  # at most bits / 8 bytes
-        found[bucket - 1] = np.frombuffer(value, np.uint8)
+    with released_shuffles(hashes.sparkSession):
+        marks = hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        for bucket, value in marks.collect():  # at most bits / 8 bytes
+            found[bucket - 1] = np.frombuffer(value, np.uint8)
     return hashes.sparkSession.sparkContext.broadcast(found.ravel())
 
 
