@@ -12,8 +12,9 @@ smaller id, or further up in the same one. It takes these steps:
    go the same way, so such a stretch is compacted to one path: its first edge, its length and its hash.
    Both steps mark what they find in a bitmap of fixed size (``hash_filter``). A bit set by chance leaves a
    unique window in the graph or cuts a path in two, at all its places alike, and changes no result.
-3. Paths are grouped and joined with their first place. These source coordinates settle it: wherever else a
-   path stands, the words that its windows cover are cut out of the text.
+3. Paths are grouped and joined with their first place. The first places are written before that, so that Spark
+   can split the join where a path stands in a large part of all texts. These source
+   coordinates settle it: wherever else a path stands, the words that its windows cover are cut out of the text.
 
 Null texts have no words. An id names one text; repeated rows are treated alike. Rows without an id lose
 nothing and do not count as earlier. Columns of the table keep their values but for those added.
@@ -128,8 +129,8 @@ def remove_repeated_words(df: DataFrame, id_col: str = "doc_id", text: str = "te
     names are replaced."""
     added = ["n_words", "n_removed", "kept_words"]
     found = staged(repeated_paths(df, id_col, text, k), "paths")
-    sources = found.groupBy(*PATH).agg(F.min(F.struct("id", "start")).alias("source"), F.count(F.lit(1)).alias("places")).where("places > 1")
-    later = found.join(sources.drop("places"), PATH).where(F.struct("id", "start") != F.col("source"))
+    sources = found.groupBy(*PATH).agg(F.min(F.struct("id", "start")).alias("source"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
+    later = found.join(staged(sources, "path-sources"), PATH).where(F.struct("id", "start") != F.col("source"))
     spans = later.groupBy("id").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("size") + k - 1).alias("stop"))).alias("spans"))
 
     @F.arrow_udf("n_words long, n_removed long, kept_words string")
