@@ -4,9 +4,9 @@ A spec names node types (a registered builder per type, the key and caption
 columns) and relations (source type, target type and a registered edge
 transform). ``build_graph`` materialises every node table, then every edge
 table, each into its own new Parquet folder, checks that every node table has
-one feature width, and counts the events whose edge has no target.
-Specs can be written in YAML (``load_spec``); builder and transform names are
-looked up in registries, never imported from a module path.
+one feature width, and reports the events whose edge has no target. Builder and
+transform names are looked up in registries. Callers' own specs over any tables
+are built by ``own_graph``.
 """
 
 from __future__ import annotations
@@ -51,16 +51,6 @@ LOAN_SPEC = {
 }
 
 
-def load_spec(text: str) -> dict:
-    """Parse a YAML spec with the same shape as ``TOY_SPEC``."""
-    import yaml
-    spec = yaml.safe_load(text)
-    for part in ("nodes", "edges"):
-        if part not in spec:
-            raise ValueError(f"spec has no {part!r} section")
-    return spec
-
-
 # ---------------------------------------------------------------- builders
 
 class _Context:
@@ -168,6 +158,9 @@ def build_graph(spark: SparkSession, spec: dict, data_dir: str, write: bool = Tr
         edges[edge["name"]] = df
         relations[edge["name"]] = (src, dst)
         dangling[edge["name"]] = n_dangling
+    if write:
+        report = spark.createDataFrame(list(dangling.items()), "relation string, dangling long")
+        paths["dangling"] = write_parquet(report, new_path(spark, "dangling_edge_ends"))
     if export:
         for name in spec["nodes"]:
             write_parquet(nodes[name].select("id", "x", "y"), new_path(spark, f"node_table_{name}"))

@@ -10,12 +10,14 @@ loading the same input again adds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relgraph.functions.column_encoders import ColumnEncoder, encode_columns
 from relgraph.functions.dates import floor_days
 from relgraph.functions.hashing import row_key
 from relgraph.functions.text import code_letter, letter_indicator, trim_ws
@@ -308,6 +310,24 @@ def remap_edge_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return remap_edges(snap.edges, members_map, diag_map)
 
 
+def encode_nodes(spark: SparkSession, data_dir: str, columns: Sequence[tuple[str, str]] = (("letter", "letter"), ("stay_days", "number")),
+                 encoders: Mapping[str, ColumnEncoder] | None = None) -> DataFrame:
+    """Diagnosis nodes as feature vectors, numbered densely by key. ``columns`` pairs each column with the name of its
+    encoder, in the order of their parts of ``x``; ``encoders`` adds encoders of the caller."""
+    nodes = diagnosis_rows(stay_rows(Tables(spark, data_dir)))
+    x = encode_columns(nodes.schema, columns, encoders)
+    return key_mapping(nodes, list(DIAGNOSIS_KEY), "position").select(*DIAGNOSIS_KEY, "position", x.alias("x"))
+
+
+# Diagnosis nodes with 26 letter indicators and the stay days; positions are left open.
+ENCODE_NODES_SQL = f"""
+SELECT icd, stay_days, letter, list_concat(
+         list_transform(range(26), lambda i: CASE WHEN letter = chr(CAST(97 + i AS INTEGER)) THEN 1.0 ELSE 0.0 END),
+         [CAST(stay_days AS DOUBLE)]) AS x
+FROM ({MERGE_EVENT_NODES_SQL})
+"""
+
+
 def subgraph_rows(spark: SparkSession, t: Tables, split: str | None = "train") -> DataFrame:
     """Per member of ``split`` (all members when None): its member row (local id 0,
     x = [age]) and one row per linked diagnosis node (local ids 0..k-1, x = 26 letter
