@@ -6,20 +6,22 @@ import zlib
 
 import numpy as np
 
-# Abramowitz and Stegun 7.1.26 coefficients for erf (absolute error below 1.5e-7).
-ERF_P = 0.3275911
-ERF_A = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
 LEAKY_SLOPE = 0.01
 BN_EPS = 1e-5
 
 
 def erf(x: np.ndarray) -> np.ndarray:
-    sign = np.sign(x)
-    a = np.abs(x)
-    t = 1.0 / (1.0 + ERF_P * a)
-    a1, a2, a3, a4, a5 = ERF_A
-    poly = ((((a5 * t + a4) * t + a3) * t + a2) * t + a1) * t
-    return sign * (1.0 - poly * np.exp(-a * a))
+    """The error function in double precision, by its series of positive terms,
+    ``2 / sqrt(pi) exp(-x^2) sum(2^n x^(2n+1) / (1 * 3 * ... * (2n+1)))``. Beyond 6 it is 1."""
+    a = np.minimum(np.abs(x), 6.0)
+    square = 2.0 * a * a
+    term = total = a
+    n = 1
+    while np.any(term > 1e-17 * total):
+        term = term * square / (2 * n + 1)
+        total = total + term
+        n += 1
+    return np.sign(x) * np.minimum(2.0 / np.sqrt(np.pi) * np.exp(-a * a) * total, 1.0)
 
 
 def gelu(x: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ Vectors are stored as arrays. Neighbours are aggregated with the built-in
 ``sum``/``avg``/``min``/``max`` on each array position (so a node with millions
 of edges is combined map-side, partially, before the shuffle). The dense
 linear algebra after each aggregate (``W x + b``, activations, normalisation)
-runs in NumPy on whole Arrow batches through a vectorised pandas UDF; the
+runs in NumPy on whole Arrow batches: a column of vectors becomes one matrix. The
 weights travel with the function and are small, fixed by the model.
 
 A weight matrix ``W`` has shape (out, in) and maps a vector ``x`` to ``W x``.
@@ -12,20 +12,15 @@ A weight matrix ``W`` has shape (out, in) and maps a vector ``x`` to ``W x``.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Abramowitz and Stegun 7.1.26: erf(x) ~ 1 - (a1 t + ... + a5 t^5) exp(-x^2), t = 1 / (1 + p x).
-ERF_P = 0.3275911
-ERF_A = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
-LEAKY_SLOPE = 0.01
-BN_EPS = 1e-5
+from relgraph.models.numeric import BN_EPS, LEAKY_SLOPE
 
 
 def items(col: str | Column, width: int, fill: float | None = 0.0) -> list[Column]:
@@ -37,14 +32,16 @@ def items(col: str | Column, width: int, fill: float | None = 0.0) -> list[Colum
     return out
 
 
-def _matrix(values: pd.Series, width: int) -> np.ndarray:
-    """Stack a Series of equally long arrays into a (rows, width) matrix; a null array or
-    element becomes 0."""
-    out = np.zeros((len(values), width))
-    for i, v in enumerate(values):
-        if v is not None and len(v):
-            row = np.asarray(v, dtype=float)[:width]
-            out[i, :len(row)] = np.nan_to_num(row)
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """A column of lists as a (rows, width) matrix. Null lists, null elements and missing ones become 0."""
+    sizes = np.asarray(vectors.value_lengths().fill_null(0)).astype(np.int64)
+    values = np.nan_to_num(np.asarray(vectors.flatten().cast(pa.float64()).fill_null(0.0)))
+    if (sizes == width).all():
+        return values.reshape(len(sizes), width)
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    places = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    kept, out = places < width, np.zeros((len(sizes), width))
+    out[rows[kept], places[kept]] = values[kept]
     return out
 
 
@@ -55,24 +52,14 @@ def dense(fn, *cols: Column, widths: Sequence[int]) -> Column:
     does the joins and grouping and NumPy the matrix products."""
     widths = list(widths)
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def _apply(*series: pd.Series) -> pd.Series:
-        mats = [_matrix(s, w) for s, w in zip(series, widths)]
-        res = np.asarray(fn(*mats), dtype=float)
-        return pd.Series(list(res))
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def _apply(*columns: pa.Array) -> pa.Array:
+        out = np.asarray(fn(*[_matrix(c, w) for c, w in zip(columns, widths)]), dtype=float)
+        return pa.ListArray.from_arrays(np.arange(len(out) + 1, dtype=np.int32) * out.shape[1], out.ravel())
 
     return _apply(*cols)
 
 
-def gelu_np(x: np.ndarray) -> np.ndarray:
-    """Exact GELU, x (1 + erf(x / sqrt 2)) / 2, with erf by Abramowitz and Stegun 7.1.26."""
-    z = x / math.sqrt(2.0)
-    t = 1.0 / (1.0 + ERF_P * np.abs(z))
-    a1, a2, a3, a4, a5 = ERF_A
-    poly = ((((a5 * t + a4) * t + a3) * t + a2) * t + a1) * t
-    return 0.5 * x * (1.0 + np.sign(z) * (1.0 - poly * np.exp(-z * z)))
-
-
 def leaky_relu_np(x: np.ndarray, slope: float = LEAKY_SLOPE) -> np.ndarray:
     return np.where(x > 0, x, slope * x)
 
@@ -122,22 +109,15 @@ def readout(nodes: DataFrame, node_types: Sequence[str], width: int, h: str = "h
     concatenated (3 * width), then the element-wise max over the node types.
 
     ``nodes`` holds one row per node copy (``graph``, ``node_type``, ``h``). A type
-    that a graph lacks contributes 3 * width zeros. One grouped aggregate with
-    per-type conditional aggregates, so no pivot or join is needed.
+    that a graph lacks contributes 3 * width zeros. Nodes are first summed up by graph
+    and type, then the few types of a graph are merged.
     """
     hs = items(h, width)
-    aggs = []
-    for t, name in enumerate(node_types):
-        is_t = F.col("node_type") == F.lit(name)
-        for stat, fn in (("mean", F.avg), ("min", F.min), ("max", F.max)):
-            aggs += [fn(F.when(is_t, v)).alias(f"_{stat}{t}_{j}") for j, v in enumerate(hs)]
-    per = nodes.groupBy(graph).agg(*aggs)
-    vecs = []
-    for t in range(len(node_types)):
-        parts = [F.coalesce(F.col(f"_{stat}{t}_{j}"), F.lit(0.0))
-                 for stat in ("mean", "min", "max") for j in range(width)]
-        vecs.append(F.array(*parts))
-    return per.select(graph, elementwise_max(vecs, 3 * width).alias(out))
+    stats = [fn(v).alias(f"_{i * width + j}") for i, fn in enumerate((F.avg, F.min, F.max)) for j, v in enumerate(hs)]
+    per_type = nodes.where(F.col("node_type").isin(*node_types)).groupBy(graph, "node_type").agg(*stats)
+    merged = per_type.groupBy(graph).agg(F.count(F.lit(1)).alias("_types"), *[F.max(f"_{i}").alias(f"_{i}") for i in range(3 * width)])
+    zeros = F.when(F.col("_types") < len(node_types), F.lit(0.0))
+    return merged.select(graph, F.array(*[F.greatest(F.col(f"_{i}"), zeros) for i in range(3 * width)]).alias(out))
 
 
 def softmax(z: Column) -> Column:
@@ -180,6 +160,16 @@ def batch_statistics(rows: DataFrame, group: Sequence[str], width: int, x: str =
                         F.array(*[F.col(f"_v{j}") for j in range(width)]).alias("var"))
 
 
+def running_statistics(stats: DataFrame, width: int, momentum: float = 0.1, batch: str = "batch_id") -> tuple[np.ndarray, np.ndarray]:
+    """Mean and variance to score with: each batch in turn, numbered from 0, moves them by ``momentum`` towards its own
+    ``mean`` and ``var``, from 0 and 1 on. The share that is left of each batch follows from its number, so this is one sum."""
+    n = stats.agg(F.coalesce(F.max(batch) + 1, F.lit(0))).first()[0]
+    share = momentum * F.pow(F.lit(1.0 - momentum), F.lit(n - 1) - F.col(batch))
+    row = stats.agg(*[F.sum(share * F.col(c)[j]) for c in ("mean", "var") for j in range(width)]).first()
+    sums = np.array([v or 0.0 for v in row])
+    return sums[:width], sums[width:] + (1.0 - momentum) ** n
+
+
 def normalise_np(x: np.ndarray, mean: np.ndarray, var: np.ndarray, gamma, beta) -> np.ndarray:
     """``gamma (x - mean) / sqrt(var + eps) + beta`` per position."""
     return np.asarray(gamma) * (x - mean) / np.sqrt(var + BN_EPS) + np.asarray(beta)

@@ -97,14 +97,12 @@ def _loan_tables(ctx: _Context) -> dict:
 
 def _loan(ctx: _Context) -> DataFrame:
     t = _loan_tables(ctx)["loan"]
-    return t.select(F.col("node_id").alias("id"), F.col("x").cast("array<float>").alias("x"),
-                    F.col("y").cast("float").alias("y"), "loan_id", "split", "label", "account_id", "granted_on")
+    return t.select(F.col("node_id").alias("id"), "x", "y", "loan_id", "split", "label", "account_id", "granted_on")
 
 
 def _trans(ctx: _Context) -> DataFrame:
     t = _loan_tables(ctx)["trans"]
-    return t.select(F.col("node_id").alias("id"), F.col("x").cast("array<float>").alias("x"),
-                    F.col("y").cast("float").alias("y"), "trans_id", "account_id", "trans_date")
+    return t.select(F.col("node_id").alias("id"), "x", "y", "trans_id", "account_id", "trans_date")
 
 
 NODE_BUILDERS: dict[str, Callable[[_Context], DataFrame]] = {

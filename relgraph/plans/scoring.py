@@ -17,8 +17,8 @@ from relgraph.models import star_sage, weights
 from relgraph.models.numeric import rng_for
 from relgraph.operators import residual
 from relgraph.operators.ids import fixed_batches
-from relgraph.operators.layers import (batch_statistics, classify, conv, cross_entropy, normalise,
-                                       vector_width)
+from relgraph.operators.layers import (batch_statistics, classify, conv, cross_entropy, dense, leaky_relu_np, normalise,
+                                       normalise_np, readout, running_statistics, vector_width)
 from relgraph.operators.star import (combined_seed, neighbour_rows, relation_outputs, star_readout,
                                      star_scores)
 from relgraph.sources.storage import materialize
@@ -151,20 +151,25 @@ def batch_norm_params(width: int = MEMBER_HIDDEN, seed: int = LAYER_SEED) -> tup
 
 
 def batch_norm(spark: SparkSession, data_dir: str, batch_size: int = 32, seed: int = 0) -> DataFrame:
-    """The layer outputs of train members normalised with the statistics of their batch of 32."""
+    """The layer outputs of all members, normalised: those of train members by the statistics of their batch of 32, all
+    others as when scoring, by running statistics that the train batches left and that are stored."""
     members, diagnoses = member_inputs(spark, data_dir)
     params = member_params(members, diagnoses)
-    train = members.where(F.col("mode") == "train")
-    h = conv(train.select("graph_id", "x"), diagnoses.select("graph_id", "x"), "graph_id",
-             params["conv1.rev.lin_rel.weight"], params["conv1.rev.lin_root.weight"],
-             params["conv1.rev.lin_rel.bias"], how="sum")
+    h = materialize(conv(members.select("graph_id", "x", "mode"), diagnoses.select("graph_id", "x"), "graph_id",
+                         params["conv1.rev.lin_rel.weight"], params["conv1.rev.lin_root.weight"],
+                         params["conv1.rev.lin_rel.bias"], how="sum", out="h"), "member_layer_outputs")
+    train = h.where(F.col("mode") == "train")
     batches = fixed_batches(train.select("graph_id"), "graph_id", batch_size, seed).select("graph_id", "batch_id")
-    rows = h.join(batches, on="graph_id", how="inner").withColumnRenamed("h", "x")
-    stats = batch_statistics(rows, ["batch_id"], MEMBER_HIDDEN)
+    rows = train.join(batches, on="graph_id", how="inner").withColumnRenamed("h", "x")
+    stats = materialize(batch_statistics(rows, ["batch_id"], MEMBER_HIDDEN), "batch_statistics")
     gamma, beta = batch_norm_params()
-    out = rows.join(stats, on="batch_id", how="inner")
-    return out.select("graph_id", normalise(F.col("x"), F.col("mean"), F.col("var"), gamma, beta,
-                                            MEMBER_HIDDEN).alias("y"))
+    trained = rows.join(stats, on="batch_id", how="inner").select(
+        "graph_id", normalise(F.col("x"), F.col("mean"), F.col("var"), gamma, beta, MEMBER_HIDDEN).alias("y"))
+    mean, var = running_statistics(stats, MEMBER_HIDDEN)
+    stored = weights.load(spark, weights.save(spark, {"running_mean": mean, "running_var": var}, "running_statistics"))
+    scored = h.where(F.col("mode") != "train").select("graph_id", dense(
+        lambda x: normalise_np(x, stored["running_mean"], stored["running_var"], gamma, beta), F.col("h"), widths=[MEMBER_HIDDEN]).alias("y"))
+    return trained.unionByName(scored)
 
 
 def fit_member_statistics(members: DataFrame, diagnoses: DataFrame, params: dict[str, np.ndarray]
@@ -218,7 +223,6 @@ def score_graph_conv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test member graphs scored by the one-layer model: sum-aggregation layer (32 wide) on
     members and diagnoses, leaky ReLU, mean/min/max readout per node type merged by max,
     and a linear head."""
-    from relgraph.operators.layers import dense, leaky_relu_np, readout
     members, diagnoses = member_inputs(spark, data_dir)
     params = graph_conv_params(members, diagnoses)
     test = members.where(F.col("mode") == "test").select("graph_id", "x")

@@ -8,7 +8,7 @@ flag events, build event node rows and write history texts for a text model.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relgraph.functions.dates import floor_days
@@ -18,7 +18,7 @@ from relgraph.functions.text import code_letter, first_char, letter_index, lette
 from relgraph.functions.tokenize import byte_token_ids
 from relgraph.operators.aggregates import ordered_concat
 from relgraph.operators.ids import exact_split
-from relgraph.sources.storage import new_path, write_parquet
+from relgraph.sources.storage import materialize, new_path, write_parquet
 from relgraph.sources.tables import Tables
 
 AS_OF = "2023-01-01 00:00:00"
@@ -356,12 +356,17 @@ def complete_entity_join(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(dru.select("pid", F.col("doc").alias("drug_doc")), on="pid", how="inner"))
 
 
-def history_rows(nodes: DataFrame, events: DataFrame) -> DataFrame:
-    """One history row per person with at least one diagnosis and one drug."""
+def history_token() -> Column:
+    """An event's part of the history text: marker, code letter and age mark. It has at least one byte."""
     mark = (F.when(F.col("scaled_age").isNull(), "").when(F.col("scaled_age") < 0, "-")
             .when(F.col("scaled_age") >= 1, "1").otherwise("0"))
     marker = F.when(F.col("event_type") == "diagnosis", "$").otherwise("#")
-    token = F.concat(marker, F.coalesce(F.col("letter"), F.lit("")), mark)
+    return F.concat(marker, F.coalesce(F.col("letter"), F.lit("")), mark)
+
+
+def history_rows(nodes: DataFrame, events: DataFrame) -> DataFrame:
+    """One history row per person with at least one diagnosis and one drug."""
+    token = history_token()
     type_rank = F.when(F.col("event_type") == "diagnosis", 0).otherwise(1)
     keys = [type_rank, F.col("event_date"), F.col("code")]
     ev = events.join(nodes.select("pid"), on="pid", how="left_semi")
@@ -390,11 +395,29 @@ def toy_history_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def tokenize_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History strings as byte-level token ids with an attention mask, length 192."""
-    hist = history_table(Tables(spark, data_dir))
-    ids, mask = byte_token_ids(F.col("history"), 192)
-    return hist.select("pid", ids.alias("input_ids"), mask.alias("mask"), "label")
+def history_starts(nodes: DataFrame, events: DataFrame, n_bytes: int) -> DataFrame:
+    """The histories of ``history_rows``, at least as far as their first ``n_bytes`` bytes: ``(pid, label, history)``.
+
+    A token and the blank after it have two bytes or more, so that many bytes hold half as many tokens. Each task
+    passes on only so many of a person's first events, and no task holds more of them.
+    """
+    ev = events.join(nodes.select("pid"), on="pid", how="left_semi")
+    order = Window.partitionBy("pid").orderBy(F.col("event_type") != "diagnosis", F.col("event_date").asc_nulls_last(), F.col("code").asc_nulls_last())
+    first = (ev.select("pid", "event_type", "event_date", "code", history_token().alias("token"))
+             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= n_bytes // 2 + 1))
+    texts = first.groupBy("pid").agg(ordered_concat([F.col("place")], F.col("token"), " ").alias("history"))
+    both = ev.groupBy("pid").agg(F.count_if(F.col("event_type") == "diagnosis").alias("_nd"), F.count_if(F.col("event_type") == "drug").alias("_nr"))
+    kept = texts.join(both.where((F.col("_nd") > 0) & (F.col("_nr") > 0)).select("pid"), "pid").join(nodes.select("pid", "label"), "pid")
+    return kept.select("pid", F.when(F.col("label"), 1).otherwise(0).cast("long").alias("label"), "history")
+
+
+def tokenize_histories(spark: SparkSession, data_dir: str, length: int = 192) -> DataFrame:
+    """History strings as byte-level token ids with an attention mask, of fixed length."""
+    t = Tables(spark, data_dir)
+    nodes = materialize(person_nodes(t), "history_persons")
+    events = materialize(event_nodes(t, nodes), "history_events")
+    ids, mask = byte_token_ids(F.col("history"), length)
+    return history_starts(nodes, events, length - 1).select("pid", ids.alias("input_ids"), mask.alias("mask"), "label")
 
 
 def split_filter_rows(rows: DataFrame, split: str) -> DataFrame:

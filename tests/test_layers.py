@@ -1,15 +1,18 @@
 """The relational layers and scorers against brute-force NumPy on small graphs built here."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from relgraph.models import star_sage
-from relgraph.models.numeric import leaky_relu, softmax
+from relgraph.models.numeric import erf, gelu, leaky_relu, softmax
 from relgraph.operators import residual
-from relgraph.operators.layers import (batch_statistics, conv, cross_entropy, gelu_np, normalise,
-                                       readout)
+from relgraph.operators.layers import _matrix, batch_statistics, conv, cross_entropy, normalise, readout, running_statistics
 from relgraph.operators.star import combined_seed, star_scores
+from relgraph.plans import scoring
 
 
 def _star_frames(spark, rng, n_seeds=5, dims=(("diagnosis", 3), ("drug", 2)), seed_dim=2):
@@ -124,13 +127,38 @@ def test_residual_scores_match_brute_force(spark):
         assert np.allclose(got[g], _residual_numpy(params, xm[g], d), atol=1e-9), g
 
 
-def test_gelu_values():
-    assert gelu_np(np.array([1.0]))[0] == pytest.approx(0.8413447460685429, abs=1e-6)
-    assert gelu_np(np.array([-1.0]))[0] == pytest.approx(-0.15865525393145707, abs=1e-6)
+def test_gelu_is_exact():
+    x = np.concatenate([np.linspace(-9, 9, 4001), [0.0, 1e-300]])
+    assert np.abs(erf(x) - [math.erf(v) for v in x]).max() < 2e-15
+    assert gelu(np.array([1.0]))[0] == pytest.approx(0.8413447460685429, abs=1e-15)
+
+
+def test_vectors_become_matrices_with_zeros_where_values_are_missing():
+    vectors = pa.array([[9.0], [1.0, None], None, [1.0, 2.0, 3.0], [], [float("nan"), 4.0]])
+    assert _matrix(vectors[1:], 2).tolist() == [[1, 0], [0, 0], [1, 2], [0, 0], [0, 4]]
+
+
+def test_running_statistics_follow_the_batches_in_turn(spark):
+    batches = [([2.0, 0.0], [1.0, 4.0]), ([4.0, 1.0], [3.0, 0.0]), ([0.0, 5.0], [2.0, 2.0])]
+    mean, var = np.zeros(2), np.ones(2)
+    for own_mean, own_var in batches:
+        mean, var = 0.7 * mean + 0.3 * np.array(own_mean), 0.7 * var + 0.3 * np.array(own_var)
+    stats = spark.createDataFrame([(i, *b) for i, b in enumerate(batches)], "batch_id long, mean array<double>, var array<double>")
+    assert np.allclose(running_statistics(stats, 2, 0.3), [mean, var])
+    assert np.allclose(running_statistics(stats.limit(0), 2), [[0, 0], [1, 1]])
+
+
+def test_every_member_is_normalised_by_its_batch_or_by_stored_statistics(spark, small_dir):
+    found = {r["graph_id"]: np.array(r["y"]) for r in scoring.batch_norm(spark, small_dir).collect()}
+    modes = {r["graph_id"]: r["mode"] for r in scoring.member_inputs(spark, small_dir)[0].collect()}
+    assert found.keys() == modes.keys()
+    gamma, beta = scoring.batch_norm_params()
+    train = np.array([(found[k] - beta) / gamma for k, m in modes.items() if m == "train"])
+    assert np.abs(train.mean(axis=0)).max() < 1e-9  # every batch has mean 0
+    assert np.isfinite([found[k] for k, m in modes.items() if m != "train"]).all()
 
 
 def test_score_graph_conv_matches_brute_force(spark, small_dir):
-    from relgraph.plans import scoring
     members, diagnoses = scoring.member_inputs(spark, small_dir)
     params = scoring.graph_conv_params(members, diagnoses)
     got = {r["kvnr"]: r["z"] for r in scoring.score_graph_conv(spark, small_dir).collect()}
