@@ -19,15 +19,15 @@ from pyspark.sql import types as T
 
 from relgraph.functions.column_encoders import ColumnEncoder, encode_columns
 from relgraph.functions.dates import floor_days
+from relgraph.functions.encoders import fit_max_abs, not_test
 from relgraph.functions.hashing import row_key
 from relgraph.functions.text import code_letter, letter_indicator, trim_ws
 from relgraph.operators.graph import check_constant_width
 from relgraph.operators.ids import number_rows
 from relgraph.operators.property_graph import (detach_delete as delete_nodes, duplicate_keys,
                                                merge_distinct, merge_nodes)
-from relgraph.plans.insurer import (MEMBER_CURRENT_SNAPSHOT_SQL, current_members, enriched_stays,
-                                    member_features, stay_day_scale)
-from relgraph.sources.storage import committed, new_path, resume_parquet, write_parquet
+from relgraph.plans.insurer import MEMBER_CURRENT_SNAPSHOT_SQL, current_members, member_features
+from relgraph.sources.storage import committed, materialize, new_path, resume_parquet, write_parquet
 from relgraph.sources.tables import Tables
 
 RELATION = "has_diagnosis"
@@ -51,6 +51,7 @@ class Snapshot:
     members: DataFrame
     diagnoses: DataFrame
     edges: DataFrame
+    stays: DataFrame | None = None  # what the last load was offered
 
 
 def empty_snapshot(spark: SparkSession) -> Snapshot:
@@ -58,10 +59,9 @@ def empty_snapshot(spark: SparkSession) -> Snapshot:
                     spark.createDataFrame([], EDGE_SCHEMA))
 
 
-def member_rows(t: Tables) -> DataFrame:
+def member_rows(features: DataFrame) -> DataFrame:
     """Member node properties: kvnr, age and encoded gender as in the feature table, and label."""
-    f = member_features(t)
-    return f.select("kvnr", "age", F.col("gender_encoded").alias("gender"), "label")
+    return features.select("kvnr", "age", F.col("gender_encoded").alias("gender"), "label")
 
 
 def stay_rows(t: Tables) -> DataFrame:
@@ -104,23 +104,24 @@ def create_missing_members(members: DataFrame, stays: DataFrame) -> DataFrame:
 
 
 def load(spark: SparkSession, t: Tables, store: str | None = None, batches: int = 4,
-         stop_after: int | None = None, base: Snapshot | None = None) -> tuple[Snapshot, dict]:
+         stop_after: int | None = None, base: Snapshot | None = None, features: DataFrame | None = None) -> tuple[Snapshot, dict]:
     """Upsert members, diagnosis nodes and edges into the graph stored under ``store``.
 
     Returns the new snapshot and load counts. ``stop_after`` ends the edge load after
     that many batches (as a stopped run would); calling ``load`` again with the same
     ``store`` resumes with the batches that are not yet committed. A write that was stopped
     midway is done again in its folder; rows it may have left there are merged as repeats.
+    ``features``: the members' feature table, if the caller has it already.
     """
     store = store or new_path(spark, "insurer_graph")
     base = base or empty_snapshot(spark)
-    members = merge_nodes(base.members, member_rows(t), ["kvnr"])
     members_path = f"{store}/members"
     if not committed(spark, members_path):
-        resume_parquet(members, members_path)
+        rows = member_rows(features or member_features(t))
+        resume_parquet(merge_nodes(base.members, rows, ["kvnr"]), members_path)
     members = spark.read.parquet(members_path).dropDuplicates(["kvnr"])
 
-    stays = stay_rows(t)
+    stays = materialize(stay_rows(t), "offered_stays")  # read by every batch
     diag_path = f"{store}/diagnoses"
     if not committed(spark, diag_path):
         resume_parquet(merge_distinct(base.diagnoses, diagnosis_rows(stays), DIAGNOSIS_KEY), diag_path)
@@ -133,7 +134,7 @@ def load(spark: SparkSession, t: Tables, store: str | None = None, batches: int
         if committed(spark, path):
             continue
         if stop_after is not None and done >= stop_after:
-            return Snapshot(members, diagnoses, base.edges), {"stopped": True}
+            return Snapshot(members, diagnoses, base.edges, stays), {"stopped": True}
         resume_parquet(edge_rows(stays.where(bucket == b), diagnoses), path)
         done += 1
     loaded = spark.read.parquet(f"{store}/edge_batches").drop("batch")
@@ -141,8 +142,7 @@ def load(spark: SparkSession, t: Tables, store: str | None = None, batches: int
     if not committed(spark, edges_path):
         resume_parquet(merge_distinct(base.edges, loaded, ["kvnr", *DIAGNOSIS_KEY]), edges_path)
     edges = spark.read.parquet(edges_path).dropDuplicates(["kvnr", *DIAGNOSIS_KEY])
-    counts = {"rows_loaded": t.hospital_stays.count()}
-    return Snapshot(members, diagnoses, edges), counts
+    return Snapshot(members, diagnoses, edges, stays), {"rows_loaded": stays.count()}
 
 
 def stored_graph(spark: SparkSession, data_dir: str) -> Snapshot:
@@ -332,9 +332,10 @@ def subgraph_rows(spark: SparkSession, t: Tables, split: str | None = "train") -
     """Per member of ``split`` (all members when None): its member row (local id 0,
     x = [age]) and one row per linked diagnosis node (local ids 0..k-1, x = 26 letter
     indicators + scaled stay days). Every row carries the member's label and split."""
-    feats = member_features(t)
-    scale = stay_day_scale(enriched_stays(t))
-    snap = stored_graph(spark, t.data_dir)
+    feats = materialize(member_features(t), "member_features")
+    snap, _ = load(spark, t, features=feats)
+    days = snap.stays.join(feats.select("kvnr", "mode"), "kvnr", "left")
+    scale = fit_max_abs(days, "stay_days", not_test(F.col("mode")))
     seeds = feats if split is None else feats.where(F.col("mode") == split)
     seeds = seeds.select("kvnr", "age", "label", "mode")
     member = seeds.select(F.col("kvnr").alias("graph_id"), F.lit("member").alias("node_type"),
