@@ -6,11 +6,13 @@ smaller id. It is done in three steps:
 1. Every string of that length is assigned an anchor: its 20-byte piece with the smallest hash. Equal
    strings have equal anchors, and neighbouring strings mostly share one. Anchors that stand in a single
    document are dropped; what remains are segments of text around shared anchors.
-2. Segments are dealt out by anchor. Each shard's suffix array is built by induced sorting: the seeds
+2. Segments are dealt out by anchor. Before that, each task settles the ones that it has met in a document with a
+   smaller id; so of a passage that many documents share, few copies leave a task. Each shard's suffix array is built by induced sorting: the seeds
    (suffixes that start lower than both neighbours) are sorted, and all other suffixes are induced from
    them, smallest first, then largest first. Suffixes wait in one queue for each first byte, carrying the
    length of the prefix that they share with the one before. Queues and the shard's text move to disk
-   when they outgrow ``MEMORY_BYTES``, so a shard may be larger than memory. Strings that agree in
+   when they outgrow ``MEMORY_BYTES``; what else a shard needs is some ten times its bytes of memory, so it
+   is ``SHARDS_EACH`` times smaller than a shuffle partition. Strings that agree in
    ``length`` bytes are then neighbours, and the smallest id among them is known.
 3. The spans found are gathered by document and cut out of its text.
 
@@ -28,10 +30,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relgraph.llm.arrays import slices, span_hashes, utf8
+from relgraph.llm.arrays import mix, slices, span_hashes, strings, utf8
 from relgraph.llm.stages import staged
 from relgraph.sources.tables import table_path
 
@@ -40,6 +43,18 @@ MEMORY_BYTES = 1 << 28
 SHARDS_EACH = 8  # shards for each shuffle partition: sorting takes some ten times a shard's bytes
 BATCH = 1 << 20
 SUFFIX = np.dtype([("at", "<i8"), ("shared", "u1")])
+COUNT_BITS = 20  # of a place, for the number of strings that start there in a row
+
+
+def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Runs of 64-bit numbers as binary values."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((8 * cuts).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values, np.int64))])
+
+
+def unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of packed values, and how many each has."""
+    data, offsets = utf8(column.cast(pa.large_binary()).combine_chunks())
+    return data.copy().view(np.int64), np.diff(offsets) // 8
 
 
 def anchored_segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -235,6 +250,40 @@ def repeated_strings(segments: np.ndarray, offsets: np.ndarray, ids: np.ndarray,
     return owner[repeated], inside[repeated]
 
 
+class FirstHolders:
+    """The smallest id met so far for each segment of text, in one task."""
+
+    def __init__(self):
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def split(self, hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows hold a segment that a smaller id holds too, and which hold one that no id up to theirs held before.
+        The latter come in order of their hashes."""
+        order = np.lexsort((ids, hashes))
+        segment, own = hashes[order], ids[order]
+        new = np.append(True, segment[1:] != segment[:-1])[:len(order)]
+        group, kinds, least = np.cumsum(new) - 1, segment[new], own[new]
+        at = np.searchsorted(self.hashes, kinds)
+        known = np.zeros(len(kinds), bool)
+        inner = at < len(self.hashes)
+        known[inner] = self.hashes[at[inner]] == kinds[inner]
+        before = np.full(len(kinds), np.iinfo(np.int64).max)
+        before[known] = self.ids[at[known]]
+        self.ids[at[known]] = np.minimum(before, least)[known]
+        self.hashes, self.ids = np.insert(self.hashes, at[~known], kinds[~known]), np.insert(self.ids, at[~known], least[~known])
+        return order[own > np.minimum(before, least)[group]], order[(own == least[group]) & (least < before)[group]]
+
+
+def merged_spans(rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping spans of a row joined to one."""
+    order = np.lexsort((starts, rows))
+    rows, starts, stops = rows[order], starts[order], stops[order]
+    reach = np.maximum.accumulate(stops + (rows << 40)) if len(rows) else stops  # no text has 2^40 bytes
+    first = np.flatnonzero(np.append(True, (starts + (rows << 40))[1:] > reach[:-1])[:len(rows)])
+    last = np.append(first[1:], len(rows))[:len(first)] - 1
+    return rows[first], starts[first], reach[last] - (rows[first] << 40)
+
+
 def repeated_spans(df: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
     """``(id, spans)``: the byte spans ``(start, stop)`` of each text to remove, where there are any. They may overlap."""
     docs = df.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text).alias("text"))
@@ -243,37 +292,59 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text: str = "text", le
         for batch in batches:
             for part in slices(batch, "text"):
                 rows, starts, counts, hashes = anchored_segments(*utf8(part.column("text")), length)
-                yield pa.record_batch({"anchor": hashes, "id": part.column("id").take(pa.array(rows)), "place": starts * 64 + counts})
+                yield pa.record_batch({"anchor": hashes, "id": part.column("id").take(pa.array(rows)), "place": (starts << COUNT_BITS) + counts})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Segments around shared anchors, each once for all its places in a text. One that a smaller id of the same task
+        holds too is settled here: its bytes go, and only their spans are passed on."""
+        holders = FirstHolders()
         for batch in batches:
             for part in slices(batch, "text"):
                 data, offsets = utf8(part.column("text"))
                 places = part.column("places")
                 rows = np.repeat(np.arange(len(part)), np.asarray(places.value_lengths()))
                 anchor, place = (np.asarray(x) for x in places.flatten().flatten())
-                starts, sizes = place // 64, place % 64 + length - 1
-                ends = np.cumsum(sizes)
-                inside = np.arange(ends[-1] if len(ends) else 0) + np.repeat(offsets[rows] + starts - ends + sizes, sizes)
-                bytes_ = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data[inside])])
-                yield pa.record_batch({"anchor": anchor, "id": part.column("id").take(pa.array(rows)), "start": starts, "segment": bytes_})
+                starts = place >> COUNT_BITS
+                stops = starts + (place & ((1 << COUNT_BITS) - 1)) + length - 1
+                ids = np.asarray(part.column("id"))
+                hashes = span_hashes(data, offsets[rows] + starts, offsets[rows] + stops)
+                later, sent = holders.split(hashes, ids[rows])
+                found, begin, end = merged_spans(rows[later], starts[later], stops[later])
+                yield pa.record_batch({"anchor": mix(begin.view(np.uint64) + ids[found].view(np.uint64)).view(np.int64), "id": ids[found],
+                                       "starts": packed(np.column_stack([begin, end]).ravel(), np.arange(0, 2 * len(found) + 1, 2)), "segment": pa.nulls(len(found), pa.binary())})
+                first = np.flatnonzero(np.append(True, hashes[sent][1:] != hashes[sent][:-1])[:len(sent)])
+                one = sent[first]
+                yield pa.record_batch({"anchor": anchor[one], "id": ids[rows[one]], "starts": packed(starts[sent], np.append(first, len(sent))),
+                                       "segment": strings(data, offsets[rows[one]] + starts[one], offsets[rows[one]] + stops[one], pa.binary())})
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = [b for b in batches if b.num_rows]
         if shard:
             table = pa.Table.from_batches(shard)
+            settled = table.filter(pc.is_null(table.column("segment")))
+            begin, end = unpacked(settled.column("starts"))[0].reshape(-1, 2).T
+            yield pa.record_batch({"id": settled.column("id").combine_chunks(), "start": begin, "stop": end})
+            table = table.filter(pc.is_valid(table.column("segment")))
+            if not len(table):
+                return
             data, offsets = utf8(table.column("segment").cast(pa.large_binary()).combine_chunks())
-            ids, starts = np.asarray(table.column("id")), np.asarray(table.column("start"))
+            ids = np.asarray(table.column("id"))
+            starts, sizes = unpacked(table.column("starts"))
+            del shard, table
             segment, inside = repeated_strings(data, offsets, ids, length)
             first = np.flatnonzero(np.append(True, (np.diff(segment) != 0) | (np.diff(inside) != 1))[:len(segment)])
-            last = np.append(first[1:], len(segment)) - 1
-            yield pa.record_batch({"id": ids[segment[first]], "start": starts[segment[first]] + inside[first], "stop": starts[segment[first]] + inside[last[:len(first)]] + length})
+            last = np.append(first[1:], len(segment))[:len(first)] - 1
+            own = segment[first]  # each repeated run of a segment stands at all its places
+            each = np.repeat(np.arange(len(first)), sizes[own])
+            turn = np.arange(len(each)) - np.repeat(np.cumsum(sizes[own]) - sizes[own], sizes[own])
+            at = starts[(np.cumsum(sizes) - sizes)[own[each]] + turn]
+            yield pa.record_batch({"id": ids[own[each]], "start": at + inside[first[each]], "stop": at + inside[last[each]] + length})
 
     dealt = docs.mapInArrow(anchors, "anchor long, id long, place long").repartition("anchor")  # grouped and joined on this one exchange
     # Both sides read the same columns, so that Spark shuffles once for both.
     shared = dealt.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("place").alias("place")).where("low < high and place is not null").select("anchor")
     places = staged(dealt.join(shared, "anchor").groupBy("id").agg(F.collect_set(F.struct("anchor", "place")).alias("places")), "shared-anchors")
-    found = docs.join(places, "id").mapInArrow(cut, "anchor long, id long, start long, segment binary")
+    found = docs.join(places, "id").mapInArrow(cut, "anchor long, id long, starts binary, segment binary")
     shards = SHARDS_EACH * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = staged(found.repartition(shards, "anchor").mapInArrow(sort_shard, "id long, start long, stop long"), "repeated-spans")
     return spans.groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
@@ -299,9 +370,10 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text", le
         kinds = pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.int64()
         return pa.StructArray.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out) if out else [()] * 5, kinds)], added)
 
-    spans = repeated_spans(df, id_col, text, length).withColumnRenamed("id", "_id")
-    joined = df.join(spans, F.col(id_col) == F.col("_id"), "left").withColumn("_cut", remove(F.col(text), F.col("spans")))
-    return joined.select(*[df[c] for c in df.columns if c not in added], "_cut.*")
+    rest = [c for c in df.columns if c not in added]
+    rows = df.select(F.struct(*rest).alias("row"), F.col(id_col).alias("id"), F.col(text).alias("text"))
+    joined = rows.join(repeated_spans(df, id_col, text, length), "id", "left")
+    return joined.select("row.*", remove("text", "spans").alias("cut")).select(*rest, "cut.*")
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
