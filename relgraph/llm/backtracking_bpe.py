@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.llm.arrays import slices
-from relgraph.llm.tokens import CACHE_PIECES, PieceCache, word_pieces
+from relgraph.llm.tokens import PieceCache, flat_ids, word_pieces
 from relgraph.sources.tables import table_path
 
+KEPT = 250_000  # pieces, and pairs of tokens, that a worker remembers: about 40 MB each
 _NEVER = 1 << 60
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _END = 0x1000  # added to the last character of a word, which has symbols of its own
@@ -72,13 +73,6 @@ class BacktrackingBpe:
         self.automaton.make_automaton()
         self.spines: dict[tuple[str, int], list[tuple[str, int]]] = {}
         self.fits: dict[tuple[str, str], bool] = {}
-        size = 1 + max([*model["vocab"].values(), *self.special.values()])
-        texts = [b""] * size
-        for token, i in [*model["vocab"].items(), *self.special.items()]:
-            texts[i] = token.encode() + b" "
-        self.lengths = np.array([len(t) for t in texts])
-        self.offsets = np.cumsum(self.lengths) - self.lengths
-        self.buffer = np.frombuffer(b"".join(texts), np.uint8)
 
     def _spine(self, token: str, side: int) -> list[tuple[str, int]]:
         """The parts that stand at one end of a token while it is built, smallest first, each with
@@ -95,7 +89,7 @@ class BacktrackingBpe:
     def may_follow(self, left: str, right: str) -> bool:
         known = self.fits.get((left, right))
         if known is None:
-            if len(self.fits) > CACHE_PIECES:
+            if len(self.fits) > KEPT:
                 self.fits.clear()
             known = self.fits[left, right] = self._compare(self._spine(left, 1), self._spine(right, 0))
         return known
@@ -150,6 +144,21 @@ class BacktrackingBpe:
                 start = found.end()
         return ids
 
+
+class OffsetTable:
+    """Decodes ids by the place of each token's string in one buffer. This is all that a decoding worker loads."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        ids = {**spec["model"]["vocab"], **{t["content"]: t["id"] for t in spec["added_tokens"]}}
+        texts = [b""] * (1 + max(ids.values()))
+        for token, i in ids.items():
+            texts[i] = token.encode() + b" "
+        self.lengths = np.array([len(t) for t in texts])
+        self.offsets = np.cumsum(self.lengths) - self.lengths
+        self.buffer = np.frombuffer(b"".join(texts), np.uint8)
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Texts of rows of ids: the tokens' strings with a blank between them."""
         lengths = self.lengths[ids]
@@ -160,9 +169,14 @@ class BacktrackingBpe:
 
 
 @lru_cache(maxsize=1)
-def _codec(path: str) -> tuple[BacktrackingBpe, PieceCache]:
-    codec = BacktrackingBpe(path)
-    return codec, PieceCache(lambda new: [codec.encode_piece(p) for p in new], "<i4")
+def _encoder(path: str) -> PieceCache:
+    bpe = BacktrackingBpe(path)
+    return PieceCache(lambda new: flat_ids([bpe.encode_piece(p) for p in new]), "<i4", limit=KEPT)
+
+
+@lru_cache(maxsize=1)
+def _decoder(path: str) -> OffsetTable:
+    return OffsetTable(path)
 
 
 def bpe_encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -170,7 +184,7 @@ def bpe_encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "id
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _, cache = _codec(tokenizer)
+        cache = _encoder(tokenizer)
         for texts in batches:
             found = [i for part in slices(pa.record_batch([texts], ["text"]), "text")
                      for i in cache.ids([word_pieces(t or "") for t in part.column(0).to_pylist()])]
@@ -185,13 +199,13 @@ def bpe_decode(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "dec
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec, _ = _codec(tokenizer)
+        table = _decoder(tokenizer)
         for rows in batches:
             parts = []
             for start in range(0, len(rows), 500):
                 part = rows.slice(start, 500)
                 sizes = np.asarray(part.value_lengths().fill_null(0))
-                parts.append(codec.decode(np.asarray(part.flatten()), np.concatenate(([0], np.cumsum(sizes)))))
+                parts.append(table.decode(np.asarray(part.flatten()), np.concatenate(([0], np.cumsum(sizes)))))
             yield pa.chunked_array(parts, pa.string()).combine_chunks()
 
     return df.withColumn(text, decode(F.col(ids)))
