@@ -6,8 +6,9 @@ smaller id. It is done in three steps:
 1. Every string of that length is assigned an anchor: its 20-byte piece with the smallest hash. Equal
    strings have equal anchors, and neighbouring strings mostly share one. Anchors that stand in a single
    document are dropped; what remains are segments of text around shared anchors.
-2. Segments are dealt out by anchor. Before that, each task settles the ones that it has met in a document with a
-   smaller id; so of a passage that many documents share, few copies leave a task. Each shard's suffix array is built by induced sorting: the seeds
+2. Where all segments around an anchor are equal, as in the midst of copies, the document with the smallest id keeps
+   its own. The others are dealt out by anchor. Before that, each task settles the ones that it has met in a document
+   with a smaller id; so of a passage that many documents share, few copies leave a task. Each shard's suffix array is built by induced sorting: the seeds
    (suffixes that start lower than both neighbours) are sorted, and all other suffixes are induced from
    them, smallest first, then largest first. Suffixes wait in one queue for each first byte, carrying the
    length of the prefix that they share with the one before. Queues and the shard's text move to disk
@@ -291,24 +292,28 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text: str = "text", le
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                rows, starts, counts, hashes = anchored_segments(*utf8(part.column("text")), length)
-                yield pa.record_batch({"anchor": hashes, "id": part.column("id").take(pa.array(rows)), "place": (starts << COUNT_BITS) + counts})
+                data, offsets = utf8(part.column("text"))
+                rows, starts, counts, hashes = anchored_segments(data, offsets, length)
+                begin = offsets[rows] + starts
+                yield pa.record_batch({"anchor": hashes, "id": part.column("id").take(pa.array(rows)), "place": (starts << COUNT_BITS) + counts,
+                                       "content": span_hashes(data, begin, begin + counts + length - 1).view(np.int64)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Segments around shared anchors, each once for all its places in a text. One that a smaller id of the same task
-        holds too is settled here: its bytes go, and only their spans are passed on."""
+        """Segments around shared anchors, each once for all its places in a text. Of one that is settled, or that a smaller
+        id of the same task holds too, all bytes go, and only their spans are passed on."""
         holders = FirstHolders()
         for batch in batches:
             for part in slices(batch, "text"):
                 data, offsets = utf8(part.column("text"))
                 places = part.column("places")
                 rows = np.repeat(np.arange(len(part)), np.asarray(places.value_lengths()))
-                anchor, place = (np.asarray(x) for x in places.flatten().flatten())
+                anchor, place, settled = (np.asarray(x.to_numpy(zero_copy_only=False)) for x in places.flatten().flatten())
                 starts = place >> COUNT_BITS
                 stops = starts + (place & ((1 << COUNT_BITS) - 1)) + length - 1
                 ids = np.asarray(part.column("id"))
-                hashes = span_hashes(data, offsets[rows] + starts, offsets[rows] + stops)
-                later, sent = holders.split(hashes, ids[rows])
+                hashes, open_ = span_hashes(data, offsets[rows] + starts, offsets[rows] + stops), np.flatnonzero(~settled)
+                later, sent = (open_[x] for x in holders.split(hashes[open_], ids[rows[open_]]))
+                later = np.append(later, np.flatnonzero(settled))
                 found, begin, end = merged_spans(rows[later], starts[later], stops[later])
                 yield pa.record_batch({"anchor": mix(begin.view(np.uint64) + ids[found].view(np.uint64)).view(np.int64), "id": ids[found],
                                        "starts": packed(np.column_stack([begin, end]).ravel(), np.arange(0, 2 * len(found) + 1, 2)), "segment": pa.nulls(len(found), pa.binary())})
@@ -340,10 +345,13 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text: str = "text", le
             at = starts[(np.cumsum(sizes) - sizes)[own[each]] + turn]
             yield pa.record_batch({"id": ids[own[each]], "start": at + inside[first[each]], "stop": at + inside[last[each]] + length})
 
-    dealt = docs.mapInArrow(anchors, "anchor long, id long, place long").repartition("anchor")  # grouped and joined on this one exchange
-    # Both sides read the same columns, so that Spark shuffles once for both.
-    shared = dealt.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("place").alias("place")).where("low < high and place is not null").select("anchor")
-    places = staged(dealt.join(shared, "anchor").groupBy("id").agg(F.collect_set(F.struct("anchor", "place")).alias("places")), "shared-anchors")
+    # Grouped and joined on one exchange: both sides read the same columns, so that Spark shuffles once for both.
+    dealt = docs.mapInArrow(anchors, "anchor long, id long, place long, content long").repartition("anchor")
+    shared = (dealt.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("place").alias("place"), F.min("content").alias("one"), F.max("content").alias("other"))
+              .where("low < high and place is not null").select("anchor", "low", (F.col("one") == F.col("other")).alias("settled")))
+    # Where all segments around an anchor are equal, the smallest id keeps its own and all others lose theirs.
+    rows = dealt.join(shared, "anchor").where("not settled or id > low or content is null")  # it never is
+    places = staged(rows.groupBy("id").agg(F.collect_set(F.struct("anchor", "place", "settled")).alias("places")), "shared-anchors")
     found = docs.join(places, "id").mapInArrow(cut, "anchor long, id long, starts binary, segment binary")
     shards = SHARDS_EACH * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = staged(found.repartition(shards, "anchor").mapInArrow(sort_shard, "id long, start long, stop long"), "repeated-spans")
