@@ -43,6 +43,7 @@ ANCHOR = 20
 MEMORY_BYTES = 1 << 28
 SHARDS_EACH = 8  # shards for each shuffle partition: sorting takes some ten times a shard's bytes
 BATCH = 1 << 20
+SLICE = 1 << 19  # bytes of text hashed at once, which takes some hundred times as much memory
 SUFFIX = np.dtype([("at", "<i8"), ("shared", "u1")])
 COUNT_BITS = 20  # of a place, for the number of strings that start there in a row
 
@@ -291,7 +292,7 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text: str = "text", le
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 data, offsets = utf8(part.column("text"))
                 rows, starts, counts, hashes = anchored_segments(data, offsets, length)
                 begin = offsets[rows] + starts
@@ -303,7 +304,7 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text: str = "text", le
         id of the same task holds too, all bytes go, and only their spans are passed on."""
         holders = FirstHolders()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 data, offsets = utf8(part.column("text"))
                 places = part.column("places")
                 rows = np.repeat(np.arange(len(part)), np.asarray(places.value_lengths()))
