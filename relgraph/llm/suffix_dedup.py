@@ -366,8 +366,12 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text", le
 
     @F.arrow_udf("kept binary, kept_text string, n_bytes long, n_removed long, n_spans long")
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        done = [part_removed(part) for part in slices(pa.record_batch({"text": texts.cast(pa.binary()), "spans": spans}), "text")]
+        return pa.concat_arrays(done or [part_removed(pa.record_batch({"text": texts.cast(pa.binary()), "spans": spans}))])
+
+    def part_removed(part: pa.RecordBatch) -> pa.Array:
         out = []
-        for value, own in zip(texts.cast(pa.binary()), spans):
+        for value, own in zip(part.column("text"), part.column("spans")):
             data, at, kept, runs = value.as_py() or b"", 0, [], 0
             for start, stop in sorted((s["start"], s["stop"]) for s in own.as_py() or ()):
                 if start > at or not runs:
