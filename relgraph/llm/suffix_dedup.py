@@ -383,10 +383,11 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text", le
         kinds = pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.int64()
         return pa.StructArray.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out) if out else [()] * 5, kinds)], added)
 
+    once = remove.asNondeterministic()  # else Spark runs it again for a filter on its results, in workers of their own
     rest = [c for c in df.columns if c not in added]
     rows = df.select(F.struct(*rest).alias("row"), F.col(id_col).alias("id"), F.col(text).alias("text"))
     joined = rows.join(repeated_spans(df, id_col, text, length), "id", "left")
-    return joined.select("row.*", remove("text", "spans").alias("cut")).select(*rest, "cut.*")
+    return joined.select("row.*", once("text", "spans").alias("cut")).select(*rest, "cut.*")
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
