@@ -379,7 +379,12 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text", le
                     runs += 1
                 at = max(at, stop)
             kept = b"".join([*kept, data[at:]])
-            out.append((kept, kept.decode(errors="ignore"), len(data), len(data) - len(kept), runs))
+            try:
+                kept.decode()
+                text = None  # the same bytes need not be returned twice
+            except UnicodeDecodeError:
+                text = kept.decode(errors="ignore")
+            out.append((kept, text, len(data), len(data) - len(kept), runs))
         kinds = pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.int64()
         return pa.StructArray.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out) if out else [()] * 5, kinds)], added)
 
@@ -387,7 +392,8 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text", le
     rest = [c for c in df.columns if c not in added]
     rows = df.select(F.struct(*rest).alias("row"), F.col(id_col).alias("id"), F.col(text).alias("text"))
     joined = rows.join(repeated_spans(df, id_col, text, length), "id", "left")
-    return joined.select("row.*", once("text", "spans").alias("cut")).select(*rest, "cut.*")
+    return joined.select("row.*", once("text", "spans").alias("cut")).select(
+        *rest, "cut.kept", F.coalesce("cut.kept_text", F.col("cut.kept").cast("string")).alias("kept_text"), "cut.n_bytes", "cut.n_removed", "cut.n_spans")
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

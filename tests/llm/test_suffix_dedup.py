@@ -40,8 +40,9 @@ def made_up():
 def test_removes_what_brute_force_removes(spark, length, parts):
     texts = {5 * i: t for i, t in enumerate(made_up())}
     df = spark.createDataFrame([(i, t, "clash", 1) for i, t in texts.items()], "doc_id long, text string, spans string, id int").repartition(parts)
-    found = {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(df, length=length).collect()}
-    assert found == plainly(texts, length)
+    rows = suffix_dedup.remove_repeats(df, length=length).collect()
+    assert {r.doc_id: bytes(r.kept) for r in rows} == plainly(texts, length)
+    assert all(r.kept_text == bytes(r.kept).decode(errors="ignore") for r in rows)
 
 
 def test_spans_of_a_row_are_joined_and_those_of_others_are_not():
