@@ -187,7 +187,7 @@ def bpe_encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "id
         cache = _encoder(tokenizer)
         for texts in batches:
             found = [i for part in slices(pa.record_batch([texts], ["text"]), "text")
-                     for i in cache.ids([word_pieces(t or "") for t in part.column(0).to_pylist()])]
+                     for i in cache.ids(word_pieces([t or "" for t in part.column(0).to_pylist()]))]
             ends = np.cumsum([0, *map(len, found)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 

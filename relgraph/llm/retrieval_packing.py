@@ -1,13 +1,17 @@
 """Packing of documents into training sequences, each filled with lexically related documents.
 
-Documents are dealt out by a hash into shards of about ``SHARD_ROWS``. In a shard an inverted index maps
-tokens to documents with BM25 weights. A sequence starts with a seed document; the index returns its best
-unused neighbours, and they fill the sequence one after another. The last one is cut where the sequence
-is full, and its rest is the next seed. Only the last sequence of a shard is shorter than ``window``; it
-is to be padded unless its length is a power of two.
-
-A query uses the ``QUERY_TOKENS`` tokens of the seed with the highest weights; this shapes the order of
-documents only. Null and empty texts consist of the end id alone.
+Tokens get BM25 weights from counts over the whole corpus. Each document is posted under its ``LEADING``
+tokens of the highest weight, the most widespread of them first, and the corpus is range-partitioned in
+the order of these postings. Documents anywhere in the corpus that share characteristic tokens thus come to
+stand together, and a group of any size spreads over as many tasks as it fills.
+
+Each run of about ``SHARD_TOKENS`` tokens in that order is a shard of the inverted index. A sequence starts
+with a seed document; the index scores all documents of the shard by all tokens of the seed, and the best
+unused ones fill the sequence one after another. The last one is cut where the sequence is full, and its
+rest is the next seed. Only the last sequence of a shard is shorter than ``window``; it is to be padded
+unless its length is a power of two.
+
+Null and empty texts consist of the end id alone.
 """
 
 from __future__ import annotations
@@ -17,42 +21,58 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relgraph.llm.arrays import runs, slices
-from relgraph.llm.tokens import byte_encoder
+from relgraph.llm.arrays import slices
+from relgraph.llm.stages import staged
+from relgraph.llm.tokens import byte_encoder, id_type
 from relgraph.sources.tables import table_path
 
-SHARD_ROWS = 512
-QUERY_TOKENS = 64
+SHARD_TOKENS = 1 << 18
+LEADING = 8
 PIECES = "id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+class TermWeights:
+    """BM25 weights of the tokens of a document, by how many documents of the corpus hold each token."""
+
+    def __init__(self, held: np.ndarray, docs: int, mean_length: float, k1: float = 1.2, b: float = 0.75):
+        self.held, self.mean_length, self.k1, self.b = held, mean_length, k1, b
+        self.rarity = np.log1p((docs - held + 0.5) / (held + 0.5))
+
+    def __call__(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct tokens and their weights."""
+        terms, counts = np.unique(ids, return_counts=True)
+        saturation = self.k1 * (1 - self.b + self.b * len(ids) / self.mean_length)
+        return terms, self.rarity[terms] * (self.k1 + 1) * counts / (counts + saturation)
+
+    def leading(self, ids: np.ndarray) -> bytes:
+        """The tokens of the highest weight that other documents hold too, the most widespread first, as sortable bytes."""
+        terms, weights = self(ids)
+        shared = self.held[terms] > 1
+        terms, weights = terms[shared], weights[shared]
+        best = terms[np.argsort(-weights, kind="stable")[:LEADING]]
+        return best[np.argsort(-self.held[best], kind="stable")].astype(">u4").tobytes()
+
+
 class InvertedIndex:
-    """BM25 weights of a shard's documents, by token."""
+    """The documents of a shard by token, with their weights."""
 
-    def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
-        found = [np.unique(d, return_counts=True) for d in docs]
-        sizes = np.array([len(d) for d in docs], float)
+    def __init__(self, docs: list[np.ndarray], weigh: TermWeights):
+        found = [weigh(d) for d in docs]
         rows = np.repeat(np.arange(len(docs)), [len(t) for t, _ in found])
-        tokens, counts = (np.concatenate(x) for x in zip(*found))
+        tokens, weights = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(tokens, kind="stable")
-        self.rows, (_, first, held) = rows[order], np.unique(tokens[order], return_index=True, return_counts=True)
-        rarity = np.log1p((len(docs) - held + 0.5) / (held + 0.5))
-        weights = np.repeat(rarity, held) * (k1 + 1) * counts[order] / (counts[order] + k1 * (1 - b + b * (sizes / sizes.mean())[self.rows]))
-        self.weights, self.first, self.held = weights, first, held
-        terms = np.empty(len(order), np.int64)
-        terms[order] = np.repeat(np.arange(len(first)), held)
-        best = np.empty(len(order))
-        best[order] = weights
-        cuts = np.cumsum([len(t) for t, _ in found])[:-1]
-        self.queries = [t[np.argpartition(-w, QUERY_TOKENS)[:QUERY_TOKENS]] if len(t) > QUERY_TOKENS else t
-                        for t, w in zip(np.split(terms, cuts), np.split(best, cuts))]
+        self.rows, self.weights = rows[order], weights[order]
+        _, place, self.held = np.unique(tokens, return_inverse=True, return_counts=True)
+        self.first = np.cumsum(self.held) - self.held
+        self.terms = np.split(place, np.cumsum([len(t) for t, _ in found])[:-1])
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """All documents that share a query token with the seed, best first."""
-        query = self.queries[seed]
+        """All documents that share a token with the seed, best first."""
+        query = self.terms[seed]
         held = self.held[query]
         ends = np.cumsum(held)
         places = np.arange(ends[-1]) + np.repeat(self.first[query] - ends + held, held)
@@ -61,9 +81,9 @@ class InvertedIndex:
         return order[:np.count_nonzero(scores)]
 
 
-def fill_windows(docs: list[np.ndarray], window: int) -> list[tuple[int, int, int, int, int]]:
+def fill_windows(docs: list[np.ndarray], window: int, weigh: TermWeights) -> list[tuple[int, int, int, int, int]]:
     """Pieces ``(document, start, length, sequence, offset)`` that cover all documents."""
-    index, unused, pieces = InvertedIndex(docs), np.ones(len(docs), bool), []
+    index, unused, pieces = InvertedIndex(docs, weigh), np.ones(len(docs), bool), []
     sequence = offset = following = 0
     neighbours: Iterator[int] = iter(())
     for _ in docs:
@@ -86,26 +106,82 @@ def fill_windows(docs: list[np.ndarray], window: int) -> list[tuple[int, int, in
     return pieces
 
 
+def encoded(df: DataFrame, tokenizer: str, end_id: int, dtype: str) -> DataFrame:
+    """The token ids of each ``text`` and the end id, as ``ids``, and their number ``n``."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of, end = byte_encoder(tokenizer, dtype), np.array([end_id], dtype).tobytes()
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = [ids.tobytes() + end for ids in ids_of([t or "" for t in part.column("text").to_pylist()])]
+                sizes = np.fromiter(map(len, found), np.int64, len(found)) // np.dtype(dtype).itemsize
+                yield pa.record_batch({"id": part.column("id"), "n": sizes, "ids": pa.array(found, pa.binary())})
+
+    return df.mapInArrow(encode, "id long, n long, ids binary")
+
+
+def corpus_weights(docs: DataFrame, dtype: str) -> TermWeights:
+    """Weights from all documents. What reaches the driver is one row for each token of the vocabulary."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for ids in batch.column("ids"):
+                terms = np.unique(np.frombuffer(ids.as_buffer(), dtype))
+                if terms[-1] >= len(held):
+                    held = np.append(held, np.zeros(int(terms[-1]), np.int64))
+                held[terms] += 1
+        token = np.flatnonzero(held)
+        yield pa.record_batch({"token": token, "held": held[token]})
+
+    total = docs.agg(F.count("*").alias("docs"), F.avg("n").alias("mean")).first()
+    found = docs.select("ids").mapInArrow(count, "token long, held long").groupBy("token").agg(F.sum("held").alias("held")).toPandas()
+    held = np.zeros(int(found.token.max()) + 1 if len(found) else 1, np.int64)
+    held[found.token.to_numpy(np.int64)] = found.held
+    return TermWeights(held, total.docs, total.mean or 1.0)
+
+
+def shards(batches: Iterator[pa.RecordBatch], dtype: str) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
+    """Ids and tokens of consecutive documents, ``SHARD_TOKENS`` tokens or a little more at a time."""
+    keys, docs, size = [], [], 0
+    for batch in batches:
+        for key, ids in zip(batch.column("id").to_pylist(), batch.column("ids").to_pylist()):
+            keys.append(key)
+            docs.append(np.frombuffer(ids, dtype))
+            size += len(docs[-1])
+            if size >= SHARD_TOKENS:
+                yield keys, docs
+                keys, docs, size = [], [], 0
+    if docs:
+        yield keys, docs
+
+
 def pack_documents(df: DataFrame, tokenizer: str, end_id: int = 0, id_col: str = "doc_id", text: str = "text", window: int = 1024) -> DataFrame:
     """One row for each piece of a document: where it starts in the document's ids, its length, the
     document's number of ids with the end id, the sequence it lies in, its offset there, and its ids as
     little-endian 4-byte integers."""
-    shards = -(-max(df.count(), 1) // SHARD_ROWS)
-    rows = df.select(F.pmod(F.xxhash64(id_col, text), F.lit(shards)).alias("shard"), F.col(id_col).alias("id"), F.col(text).alias("text"))
+    dtype = id_type(tokenizer)
+    docs = staged(encoded(df.select(F.col(id_col).alias("id"), F.col(text).alias("text")), tokenizer, end_id, dtype), "encoded")
+    weigh = corpus_weights(docs, dtype)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leading = [weigh.leading(np.frombuffer(ids.as_buffer(), dtype)) for ids in batch.column("ids")]
+            yield pa.record_batch({"leading": pa.array(leading, pa.binary()), "id": batch.column("id"), "ids": batch.column("ids")})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = byte_encoder(tokenizer, "<u4"), np.array([end_id], "<u4")
-        for shard in runs(batches, 1):
-            docs = [np.concatenate([ids, end]) for batch in shard.to_batches() for part in slices(batch, "text")
-                    for ids in encode([t or "" for t in part.column("text").to_pylist()])]
-            doc, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*fill_windows(docs, window)))
-            number = shard.column("shard")[0].as_py() << 32
+        number = TaskContext.get().partitionId() << 32
+        for keys, held in shards(batches, dtype):
+            doc, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*fill_windows(held, window, weigh)))
             yield pa.record_batch({
-                "id": shard.column("id").combine_chunks().take(pa.array(doc)), "start": start, "length": length,
-                "doc_tokens": np.array([len(d) for d in docs], np.int64)[doc], "sequence_id": number + sequence, "offset": offset,
-                "ids": pa.array([docs[d][s:s + n].tobytes() for d, s, n in zip(doc, start, length)], pa.binary())})
-
-    return rows.repartition("shard").sortWithinPartitions("shard").mapInArrow(pack, PIECES)
+                "id": pa.array(keys, pa.int64()).take(pa.array(doc)), "start": start, "length": length,
+                "doc_tokens": np.array([len(d) for d in held], np.int64)[doc], "sequence_id": number + sequence, "offset": offset,
+                "ids": pa.array([held[d][s:s + n].astype("<u4").tobytes() for d, s, n in zip(doc, start, length)], pa.binary())})
+            number += int(sequence[-1]) + 1
+
+    posted = docs.select("id", "ids").mapInArrow(post, "leading binary, id long, ids binary")
+    order = ["leading", "id", "ids"]  # equal rows alone are left in any order, so that a repeated task packs alike
+    return posted.repartitionByRange("leading", "id").sortWithinPartitions(*order).mapInArrow(pack, PIECES)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Token ids of whole texts by a tokenizer file, each distinct piece of text encoded once a worker.
 
-Byte-pair vocabularies never merge across a word border. A text is therefore cut at its blanks,
-equal pieces are looked up in a bounded cache, and only new ones go to the tokenizer.
+Byte-pair vocabularies never merge across a word border. Texts are therefore cut at their blanks, equal
+pieces of a batch are told apart once by Arrow and looked up in a bounded cache, and only new ones go to
+the tokenizer.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 CACHE_PIECES = 500_000
 #: Letters, then ASCII punctuation without an apostrophe: a word border lies between them, but after a capital I with a
@@ -38,17 +41,28 @@ class PieceCache:
             data, ends = ids.astype(self.dtype).tobytes(), np.cumsum(counts) * self.dtype.itemsize
             self.known.update(zip(pieces, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
 
-    def ids(self, texts: list[list[str]]) -> list[np.ndarray]:
+    def ids(self, texts: pa.ListArray) -> list[np.ndarray]:
         """The ids of each text, given as its pieces."""
         if len(self.known) > self.limit:
             self.known = {}
-        known = self.known
-        new = {piece for pieces in texts for piece in pieces if piece not in known}
+        known, coded = self.known, texts.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        data = list(map(known.get, pieces))
+        missing = [i for i, found in enumerate(data) if found is None]
+        new = {pieces[i] for i in missing}
         split = {piece: (found[1], self.joined + found[2]) for piece in new if (found := _WORD_AND_MARKS.fullmatch(piece)) and "\u0130" not in piece}
         parts = {part for both in split.values() for part in both if part not in known}
         self._add(sorted(parts | (new - split.keys())))
         known.update({piece: known[word] + known[marks] for piece, (word, marks) in split.items()})
-        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), self.dtype) for pieces in texts]
+        for i in missing:
+            data[i] = known[pieces[i]]
+        sizes = np.fromiter(map(len, data), np.int64, len(data)) // self.dtype.itemsize
+        each = np.asarray(coded.indices)
+        held, starts = sizes[each], (np.cumsum(sizes) - sizes)[each]
+        ends = np.append(0, np.cumsum(held))
+        ids = np.frombuffer(b"".join(data), self.dtype)[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], held)]
+        borders = ends[np.append(0, np.cumsum(np.asarray(pc.list_value_length(texts))))].tolist()
+        return [ids[i:j] for i, j in zip(borders, borders[1:])]
 
 
 def flat_ids(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -110,12 +124,16 @@ def _load(path: str):
     return tokenizer
 
 
-def word_pieces(text: str) -> list[str]:
+def id_type(path: str) -> str:
+    """The smallest unsigned type that holds every id of a tokenizer file."""
+    return "<u2" if max(_load(path).get_vocab().values()) < 1 << 16 else "<u4"
+
+
+def word_pieces(texts: list[str]) -> pa.ListArray:
     """Cut where a tokenizer that drops blanks cuts. Capitals become lower-case, which the tokenizer
     does anyway, but where that could change a special token or the composition with an accent."""
-    if not _KEEP_CASE.search(text):
-        text = text.lower()
-    return text.replace("\n", " ").split(" ")
+    lower = [t if _KEEP_CASE.search(t) else t.lower() for t in texts]
+    return pc.split_pattern(pa.array([t.replace("\n", " ") for t in lower], pa.string()), " ")
 
 
 @lru_cache(maxsize=2)
@@ -123,18 +141,25 @@ def word_encoder(path: str, dtype: str = "<u4") -> Callable[[list[str]], list[np
     """Encoder for lower-casing vocabularies with word ends, which drop white space."""
     # Lower-case letters, digits and marks of ASCII come back byte for byte.
     cache = PieceCache(JoinedEncoder(_load(path), "</w>", " ", re.compile("[!-;=-@\\[-~]+").fullmatch), dtype)
-    return lambda texts: cache.ids([word_pieces(t) for t in texts])
+    return lambda texts: cache.ids(word_pieces(texts))
 
 
-def blank_pieces(text: str) -> list[str]:
+def blank_pieces(texts: list[str]) -> pa.ListArray:
     """Cut before each blank that starts a word; the blank is dropped, a text's first piece and
     one after a line break keep a mark instead, so that equal pieces have equal ids."""
-    if "\0" in text:
-        return ["\0" + text]
-    if _TWO_BLANKS.search(text):
-        pieces = _BEFORE_BLANK.split(text)
-        return ["\0" + pieces[0], *(p[1:] for p in pieces[1:])]
-    return ("\0" + text).replace("\n", " \n").split(" ")
+    runs = {i: ["\0" + t] if "\0" in t else _pieces_between_runs(t) for i, t in enumerate(texts) if "\0" in t or _TWO_BLANKS.search(t)}
+    plain = pa.array(["" if i in runs else ("\0" + t).replace("\n", " \n") for i, t in enumerate(texts)], pa.string())
+    pieces = pc.split_pattern(plain, " ")
+    if not runs:
+        return pieces
+    place = np.arange(len(texts))
+    place[list(runs)] = len(texts) + np.arange(len(runs))
+    return pa.concat_arrays([pieces, pa.array(list(runs.values()), pieces.type)]).take(pa.array(place))
+
+
+def _pieces_between_runs(text: str) -> list[str]:
+    first, *others = _BEFORE_BLANK.split(text)
+    return ["\0" + first, *(p[1:] for p in others)]
 
 
 @lru_cache(maxsize=2)
@@ -147,4 +172,4 @@ def byte_encoder(path: str, dtype: str = "<u4") -> Callable[[list[str]], list[np
         return encoder([p[1:] if p[:1] == "\0" else p if p[:1] == "\n" else " " + p for p in new])
 
     cache = PieceCache(encode, dtype, joined="\0")
-    return lambda texts: cache.ids([blank_pieces(t) for t in texts])
+    return lambda texts: cache.ids(blank_pieces(texts))

@@ -79,10 +79,43 @@ def test_packing_covers_each_id_once_without_gaps(docs):
 
 def test_packing_puts_related_documents_together():
     docs = [np.array(x) for x in ([1, 2, 3, 4], [9, 8, 7, 6], [1, 2, 3, 5], [9, 8, 7, 5])]
-    pieces = retrieval_packing.fill_windows(docs, 8)
+    weigh = retrieval_packing.TermWeights(np.bincount(np.concatenate(docs)), 4, 4.0)
+    pieces = retrieval_packing.fill_windows(docs, 8, weigh)
     assert [{d for d, _, _, s, _ in pieces if s == n} for n in (0, 1)] == [{0, 2}, {1, 3}]
 
 
+def test_neighbours_come_in_the_order_of_their_scores():
+    rnd = np.random.default_rng(4)
+    docs = [rnd.zipf(1.6, rnd.integers(1, 60)) % 50 for _ in range(40)]
+    held = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=50)
+    mean = sum(map(len, docs)) / 40
+    index = retrieval_packing.InvertedIndex(docs, retrieval_packing.TermWeights(held, 40, mean))
+    for seed in docs[:10]:
+        scores = []
+        for d in docs:
+            counts = {t: np.count_nonzero(d == t) for t in set(seed.tolist()) & set(d.tolist())}
+            scores.append(sum(np.log(1 + (40 - held[t] + 0.5) / (held[t] + 0.5)) * 2.2 * n / (n + 1.2 * (0.25 + 0.75 * len(d) / mean))
+                              for t, n in counts.items()))
+        at = next(i for i, d in enumerate(docs) if d is seed)
+        found = index.neighbours(at)
+        assert len(found) == np.count_nonzero(scores)
+        assert np.allclose(np.array(scores)[found], sorted(scores, reverse=True)[:len(found)])
+
+
+def test_packing_finds_related_documents_anywhere_in_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(retrieval_packing, "SHARD_TOKENS", 2000)  # about 40 shards
+    rnd = random.Random(8)
+    word = lambda: "".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9))
+    common, topics = [word() for _ in range(200)], [[word() for _ in range(6)] for _ in range(60)]
+    rows = [(i, " ".join(rnd.sample(common, 8) + rnd.sample(topics[i % 60], 5))) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    topics_in = {}
+    for p in retrieval_packing.pack_documents(docs, BYTE_FILE, window=256).select("id", "sequence_id").collect():
+        topics_in.setdefault(p.sequence_id, []).append(p.id % 60)
+    alike = [a == b for found in topics_in.values() for k, a in enumerate(found) for b in found[:k]]
+    assert sum(alike) > 0.5 * len(alike)  # by chance, one pair in 60
+
+
 def test_repeated_strings_are_removed_as_by_brute_force(docs):
     found = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs).collect()}
     seen = set()
