@@ -32,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relgraph.llm.arrays import mix, slices, span_hashes, strings, utf8
@@ -287,7 +287,7 @@ def merged_spans(rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tup
 
 
 def repeated_spans(df: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
-    """``(id, spans)``: the byte spans ``(start, stop)`` of each text to remove, where there are any. They may overlap."""
+    """``(id, start, stop)``: the byte spans of each text to remove. They may overlap and repeat."""
     docs = df.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text).alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -355,45 +355,36 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text: str = "text", le
     places = staged(rows.groupBy("id").agg(F.collect_set(F.struct("anchor", "place", "settled")).alias("places")), "shared-anchors")
     found = docs.join(places, "id").mapInArrow(cut, "anchor long, id long, starts binary, segment binary")
     shards = SHARDS_EACH * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = staged(found.repartition(shards, "anchor").mapInArrow(sort_shard, "id long, start long, stop long"), "repeated-spans")
-    return spans.groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    return staged(found.repartition(shards, "anchor").mapInArrow(sort_shard, "id long, start long, stop long"), "repeated-spans")
+
+
+def kept_parts(spans: DataFrame) -> DataFrame:
+    """``(id, parts, rest)``: the part of each text before each maximal removed run, as ``(start, stop)`` in order, and
+    where what follows the last run starts."""
+    earlier = Window.partitionBy("id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    reached = spans.withColumn("reach", F.max("stop").over(earlier))
+    before = F.when(F.col("reach").isNull() | (F.col("start") > F.col("reach")), F.struct(F.coalesce("reach", F.lit(0)).alias("start"), F.col("start").alias("stop")))
+    return reached.groupBy("id").agg(F.array_sort(F.collect_list(before)).alias("parts"), F.max("stop").alias("rest"))
 
 
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
     """Add ``kept`` (the remaining bytes), ``kept_text`` (the same without halves of characters), ``n_bytes``,
     ``n_removed`` and ``n_spans`` (maximal removed runs). Columns of ``df`` with these names are replaced."""
     added = ["kept", "kept_text", "n_bytes", "n_removed", "n_spans"]
-
-    @F.arrow_udf("kept binary, kept_text string, n_bytes long, n_removed long, n_spans long")
-    def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        done = [part_removed(part) for part in slices(pa.record_batch({"text": texts.cast(pa.binary()), "spans": spans}), "text")]
-        return pa.concat_arrays(done or [part_removed(pa.record_batch({"text": texts.cast(pa.binary()), "spans": spans}))])
-
-    def part_removed(part: pa.RecordBatch) -> pa.Array:
-        out = []
-        for value, own in zip(part.column("text"), part.column("spans")):
-            data, at, kept, runs = value.as_py() or b"", 0, [], 0
-            for start, stop in sorted((s["start"], s["stop"]) for s in own.as_py() or ()):
-                if start > at or not runs:
-                    kept.append(data[at:start])
-                    runs += 1
-                at = max(at, stop)
-            kept = b"".join([*kept, data[at:]])
-            try:
-                kept.decode()
-                text = None  # the same bytes need not be returned twice
-            except UnicodeDecodeError:
-                text = kept.decode(errors="ignore")
-            out.append((kept, text, len(data), len(data) - len(kept), runs))
-        kinds = pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.int64()
-        return pa.StructArray.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out) if out else [()] * 5, kinds)], added)
-
-    once = remove.asNondeterministic()  # else Spark runs it again for a filter on its results, in workers of their own
     rest = [c for c in df.columns if c not in added]
-    rows = df.select(F.struct(*rest).alias("row"), F.col(id_col).alias("id"), F.col(text).alias("text"))
-    joined = rows.join(repeated_spans(df, id_col, text, length), "id", "left")
-    return joined.select("row.*", once("text", "spans").alias("cut")).select(
-        *rest, "cut.kept", F.coalesce("cut.kept_text", F.col("cut.kept").cast("string")).alias("kept_text"), "cut.n_bytes", "cut.n_removed", "cut.n_spans")
+    rows = df.select(F.struct(*rest).alias("row"), F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
+    joined = rows.join(kept_parts(repeated_spans(df, id_col, text, length)), "id", "left")
+    after = F.struct(F.col("rest").alias("start"), F.length("data").cast("long").alias("stop"))
+    pieces = F.transform(F.array_append("parts", after), lambda p: F.substring(
+        F.col("data"), (p["start"] + 1).cast("int"), (p["stop"] - p["start"]).cast("int")).cast("string"))
+    halves = "^\ufffd{1,3}|\ufffd{1,3}$"  # what is left of a character at the end of a piece
+    whole = F.transform("pieces", lambda p: F.when(F.is_valid_utf8(p), p).otherwise(F.regexp_replace(F.make_valid_utf8(p), halves, "")))
+    cut = joined.select("row", "data", "parts", pieces.alias("pieces"))
+    kept = F.coalesce(F.array_join("pieces", "").cast("binary"), "data")
+    return cut.select(
+        "row.*", kept.alias("kept"), F.coalesce(F.array_join(whole, ""), F.col("data").cast("string")).alias("kept_text"),
+        F.length("data").cast("long").alias("n_bytes"), (F.length("data") - F.length(kept)).cast("long").alias("n_removed"),
+        F.coalesce(F.array_size("parts"), F.lit(0)).cast("long").alias("n_spans"))
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
