@@ -32,6 +32,7 @@ from relgraph.sources.tables import table_path
 
 SHARD_TOKENS = 1 << 18
 LEADING = 8
+TEXTS = 1000  # handed to an encoding task at a time
 PIECES = "id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -161,7 +162,7 @@ def pack_documents(df: DataFrame, tokenizer: str, end_id: int = 0, id_col: str =
     document's number of ids with the end id, the sequence it lies in, its offset there, and its ids as
     little-endian 4-byte integers."""
     dtype = id_type(tokenizer)
-    docs = staged(encoded(df.select(F.col(id_col).alias("id"), F.col(text).alias("text")), tokenizer, end_id, dtype), "encoded")
+    docs = staged(encoded(df.select(F.col(id_col).alias("id"), F.col(text).alias("text")), tokenizer, end_id, dtype), "encoded", TEXTS)
     weigh = corpus_weights(docs, dtype)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

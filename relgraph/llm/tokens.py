@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHE_PIECES = 500_000
+CACHE_PIECES = 200_000
 #: Letters, then ASCII punctuation without an apostrophe: a word border lies between them, but after a capital I with a
 #: dot, which becomes two characters.
 _WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-;=-@\[-`{-}~]+)")
@@ -27,7 +27,7 @@ _BEFORE_BLANK = re.compile(r"(?<=\S)(?= \S)")
 
 
 class PieceCache:
-    """Maps pieces to their ids as little-endian bytes of ``dtype``; forgets all when full."""
+    """Maps pieces to their ids as little-endian bytes of ``dtype``; keeps only those of the last texts when full."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], dtype: str, joined: str = "",
                  limit: int = CACHE_PIECES):
@@ -43,8 +43,6 @@ class PieceCache:
 
     def ids(self, texts: pa.ListArray) -> list[np.ndarray]:
         """The ids of each text, given as its pieces."""
-        if len(self.known) > self.limit:
-            self.known = {}
         known, coded = self.known, texts.flatten().dictionary_encode()
         pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         data = list(map(known.get, pieces))
@@ -56,6 +54,8 @@ class PieceCache:
         known.update({piece: known[word] + known[marks] for piece, (word, marks) in split.items()})
         for i in missing:
             data[i] = known[pieces[i]]
+        if len(known) > self.limit:
+            self.known = dict(zip(pieces, data))
         sizes = np.fromiter(map(len, data), np.int64, len(data)) // self.dtype.itemsize
         each = np.asarray(coded.indices)
         held, starts = sizes[each], (np.cumsum(sizes) - sizes)[each]
