@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before kept, as a table with the columns ``doc_id``, ``text``, ``lang``,
-``source`` and ``n_chars``; the last returns pieces of documents with their token ids. Every stage is
+``source`` and ``n_chars``; the last returns pieces of documents with their language and token ids. Every stage is
 written to the shared checkpoint folder and read again, so a lost executor repeats one stage at most.
 """
 
@@ -53,8 +53,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of at most 1024 ids, each of related documents."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).withColumnRenamed("id", "doc_id")
+    """Token sequences of at most 1024 ids, each of related documents in one language."""
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), part_col="lang")
+    return pieces.withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -12,6 +12,9 @@ rest is the next seed. Only the last sequence of a shard is shorter than ``windo
 unless its length is a power of two.
 
 Null and empty texts consist of the end id alone.
+
+Where a column names the documents' parts, such as their languages, a shard ends with its part, so that no
+sequence mixes two of them.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from relgraph.sources.tables import table_path
 SHARD_TOKENS = 1 << 18
 LEADING = 8
 TEXTS = 1000  # handed to an encoding task at a time
-PIECES = "id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+PIECES = "id long, part string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class TermWeights:
@@ -116,9 +119,9 @@ def encoded(df: DataFrame, tokenizer: str, end_id: int, dtype: str) -> DataFrame
             for part in slices(batch, "text"):
                 found = [ids.tobytes() + end for ids in ids_of([t or "" for t in part.column("text").to_pylist()])]
                 sizes = np.fromiter(map(len, found), np.int64, len(found)) // np.dtype(dtype).itemsize
-                yield pa.record_batch({"id": part.column("id"), "n": sizes, "ids": pa.array(found, pa.binary())})
+                yield pa.record_batch({"id": part.column("id"), "part": part.column("part"), "n": sizes, "ids": pa.array(found, pa.binary())})
 
-    return df.mapInArrow(encode, "id long, n long, ids binary")
+    return df.mapInArrow(encode, "id long, part string, n long, ids binary")
 
 
 def corpus_weights(docs: DataFrame, dtype: str) -> TermWeights:
@@ -142,47 +145,52 @@ def corpus_weights(docs: DataFrame, dtype: str) -> TermWeights:
     return TermWeights(held, total.docs, total.mean or 1.0)
 
 
-def shards(batches: Iterator[pa.RecordBatch], dtype: str) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
-    """Ids and tokens of consecutive documents, ``SHARD_TOKENS`` tokens or a little more at a time."""
-    keys, docs, size = [], [], 0
+def shards(batches: Iterator[pa.RecordBatch], dtype: str) -> Iterator[tuple[str | None, list[int | None], list[np.ndarray]]]:
+    """The part, ids and tokens of consecutive documents of one part, ``SHARD_TOKENS`` tokens or a little more at a time."""
+    held, keys, docs, size = None, [], [], 0
     for batch in batches:
-        for key, ids in zip(batch.column("id").to_pylist(), batch.column("ids").to_pylist()):
+        for part, key, ids in zip(*(batch.column(c).to_pylist() for c in ("part", "id", "ids"))):
+            if docs and (size >= SHARD_TOKENS or part != held):
+                yield held, keys, docs
+                keys, docs, size = [], [], 0
+            held = part
             keys.append(key)
             docs.append(np.frombuffer(ids, dtype))
             size += len(docs[-1])
-            if size >= SHARD_TOKENS:
-                yield keys, docs
-                keys, docs, size = [], [], 0
     if docs:
-        yield keys, docs
+        yield held, keys, docs
 
 
-def pack_documents(df: DataFrame, tokenizer: str, end_id: int = 0, id_col: str = "doc_id", text: str = "text", window: int = 1024) -> DataFrame:
+def pack_documents(df: DataFrame, tokenizer: str, end_id: int = 0, id_col: str = "doc_id", text: str = "text", window: int = 1024,
+                   part_col: str | None = None) -> DataFrame:
     """One row for each piece of a document: where it starts in the document's ids, its length, the
     document's number of ids with the end id, the sequence it lies in, its offset there, and its ids as
-    little-endian 4-byte integers."""
+    little-endian 4-byte integers. With ``part_col``, a string column that is returned too, each sequence
+    holds documents of one value alone."""
     dtype = id_type(tokenizer)
-    docs = staged(encoded(df.select(F.col(id_col).alias("id"), F.col(text).alias("text")), tokenizer, end_id, dtype), "encoded", TEXTS)
+    part = F.col(part_col) if part_col else F.lit(None).cast("string")
+    docs = staged(encoded(df.select(F.col(id_col).alias("id"), part.alias("part"), F.col(text).alias("text")), tokenizer, end_id, dtype), "encoded", TEXTS)
     weigh = corpus_weights(docs, dtype)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leading = [weigh.leading(np.frombuffer(ids.as_buffer(), dtype)) for ids in batch.column("ids")]
-            yield pa.record_batch({"leading": pa.array(leading, pa.binary()), "id": batch.column("id"), "ids": batch.column("ids")})
+            yield pa.record_batch({"part": batch.column("part"), "leading": pa.array(leading, pa.binary()), "id": batch.column("id"), "ids": batch.column("ids")})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for keys, held in shards(batches, dtype):
+        for part, keys, held in shards(batches, dtype):
             doc, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*fill_windows(held, window, weigh)))
             yield pa.record_batch({
-                "id": pa.array(keys, pa.int64()).take(pa.array(doc)), "start": start, "length": length,
+                "id": pa.array(keys, pa.int64()).take(pa.array(doc)), "part": pa.array([part] * len(doc), pa.string()), "start": start, "length": length,
                 "doc_tokens": np.array([len(d) for d in held], np.int64)[doc], "sequence_id": number + sequence, "offset": offset,
                 "ids": pa.array([held[d][s:s + n].astype("<u4").tobytes() for d, s, n in zip(doc, start, length)], pa.binary())})
             number += int(sequence[-1]) + 1
 
-    posted = docs.select("id", "ids").mapInArrow(post, "leading binary, id long, ids binary")
-    order = ["leading", "id", "ids"]  # equal rows alone are left in any order, so that a repeated task packs alike
-    return posted.repartitionByRange("leading", "id").sortWithinPartitions(*order).mapInArrow(pack, PIECES)
+    posted = docs.select("part", "id", "ids").mapInArrow(post, "part string, leading binary, id long, ids binary")
+    order = ["part", "leading", "id", "ids"]  # equal rows alone are left in any order, so that a repeated task packs alike
+    pieces = posted.repartitionByRange("part", "leading", "id").sortWithinPartitions(*order).mapInArrow(pack, PIECES)
+    return pieces.withColumnRenamed("part", part_col) if part_col else pieces.drop("part")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
