@@ -29,6 +29,7 @@ SAMPLE_ROWS = 20_000
 LEAST_ROWS = 300
 BUCKETS = 1 << 14
 SALTS = 16
+SCORED_BYTES = 1 << 18  # of text scored at a time
 _LETTERS = np.zeros(256, np.uint8)
 _LETTERS[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = 1
 
@@ -88,10 +89,13 @@ def _text_evidence(models: dict[str, np.ndarray]):
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             rows = [np.zeros((0, len(tables)))]
-            for part in slices(pa.record_batch([texts], ["text"]), "text"):
+            for part in slices(pa.record_batch([texts], ["text"]), "text", SCORED_BYTES):
                 grams, starts = trigrams(part.column(0))
-                sums = [np.concatenate(([0.0], np.cumsum(t[grams]))) for t in tables]
-                rows.append(np.stack([s[starts[1:]] - s[starts[:-1]] for s in sums], axis=1))
+                found = np.empty((len(starts) - 1, len(tables)))
+                for i, table in enumerate(tables):
+                    sums = np.concatenate(([0.0], np.cumsum(table[grams])))
+                    found[:, i] = sums[starts[1:]] - sums[starts[:-1]]
+                rows.append(found)
             values = np.concatenate(rows)
             yield pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * len(tables), pa.int32()), pa.array(values.ravel()))
 
