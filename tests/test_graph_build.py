@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from relgraph.functions.hashing import row_key
 from relgraph.operators.graph import number_nodes
+from relgraph.operators.ids import number_keys, number_rows
 from relgraph.plans.loans import loan_graph_tables
 from relgraph.sources.tables import Tables
 
@@ -18,3 +20,13 @@ def test_derived_columns_leave_node_ids_as_they_are(spark):
 def test_copies_of_transactions_are_dropped_once(spark, small_dir):
     plan = loan_graph_tables(Tables(spark, small_dir))["trans"]._jdf.queryExecution().optimizedPlan().toString()
     assert "first(" not in plan
+
+
+def test_transactions_are_shuffled_whole_once(spark):
+    """Made-up rows: ids are those of a numbering of all rows without copies, and only bucket sizes are shuffled after the write."""
+    rows = spark.range(300).select((F.col("id") % 90).alias("key"), (F.col("id") % 90 * 2).alias("value"))
+    numbered = number_keys(rows, "key", "at", "numbered_test_rows")
+    plain = number_rows(rows.distinct(), "at", [row_key(F.col("key")), F.col("key")])
+    assert sorted(numbered.collect()) == sorted(plain.select("key", "value", "at").collect())
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(key" not in plan and "value" not in "".join(x for x in plan.splitlines() if "Window" in x)
