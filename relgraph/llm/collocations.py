@@ -10,8 +10,8 @@ language. It takes four scans of the corpus:
    frequent pairs. Each scan marks what is frequent in a bitmap of fixed size (``hash_filter``), which spares
    the next one all else.
 2. The last scan visits the places of frequent fingerprints. A task keeps a pointer to one place of each,
-   compares the text of all other places with it, and sends the phrase and its count. So only frequent
-   phrases become text, and texts are what is counted: fingerprints that collide change nothing.
+   compares the text of all other places with it, adds up what it counts, and sends each phrase once. So only
+   frequent phrases become text, and texts are what is counted: fingerprints that collide change nothing.
 3. A phrase counted ``a`` times whose parts are counted ``l`` and ``r`` times, among ``n`` words, scores
    ``1000 * a * n / (l * r)``, rounded down, at the cut where this is lowest.
 
@@ -39,6 +39,7 @@ PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 WORD = ~PIECE_ENDS
 WORD[[0x20, 0x09]] = False
+HELD_PHRASES = 1 << 18  # that a task of the last scan counts at a time
 
 
 class Phrases:
@@ -112,6 +113,27 @@ def same_text(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pointers:
     return equal
 
 
+def summed(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of a task, added up by language and phrase; handed on earlier where there are too many to hold."""
+    held, rows = [], 0
+
+    def total() -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+        return sums.select(["lang", "phrase", "count_sum"]).rename_columns(["lang", "phrase", "count"]).combine_chunks().to_batches()
+
+    for batch in counts:
+        held.append(batch)
+        rows += len(batch)
+        if rows > 2 * HELD_PHRASES:
+            held = total()
+            rows = sum(map(len, held))
+            if rows > HELD_PHRASES:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from total()
+
+
 def phrase_counts(df: DataFrame, text: str = "text", language: str = "lang", max_words: int = 5, least: int = 100) -> DataFrame:
     """``(lang, phrase, count)`` of all words and phrases that occur ``least`` times in a language; in the row without a
     phrase, the number of the language's words."""
@@ -133,7 +155,7 @@ def phrase_counts(df: DataFrame, text: str = "text", language: str = "lang", max
                 counts = np.append(np.bincount(same[equal], minlength=len(pointer)), np.ones(len(places) - len(pointer), np.int64))
                 yield pa.record_batch({"lang": names.take(pa.array(phrases.language[at[places]])), "phrase": strings(phrases.data, starts[places], ends[places]), "count": counts})
 
-    counts = docs.mapInArrow(read, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    counts = docs.mapInArrow(lambda batches: summed(read(batches)), "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return counts.where((F.col("count") >= least) | F.col("phrase").isNull())
 
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from relgraph.llm import collocations
@@ -61,3 +62,12 @@ def test_counts_follow_the_text_where_fingerprints_collide():
     data = np.frombuffer(b"ab cd ab abc cd ", np.uint8)
     starts, ends = np.array([0, 3, 6, 9, 13]), np.array([2, 5, 8, 12, 15])
     assert collocations.same_text(data, starts, ends, np.zeros(5, np.int64)).tolist() == [True, False, True, False, False]
+
+
+def test_a_task_sends_each_phrase_once(monkeypatch):
+    batch = pa.record_batch({"lang": ["de", "de", "en"], "phrase": ["a b", None, "a b"], "count": [1, 5, 2]})
+    sent = [row for part in collocations.summed(iter([batch] * 40)) for row in part.to_pylist()]
+    assert sorted((r["lang"], r["phrase"] or "", r["count"]) for r in sent) == [("de", "", 200), ("de", "a b", 40), ("en", "a b", 80)]
+    monkeypatch.setattr(collocations, "HELD_PHRASES", 2)
+    early = [row for part in collocations.summed(iter([batch] * 40)) for row in part.to_pylist()]
+    assert len(early) > 3 and sum(r["count"] for r in early) == 320
