@@ -11,7 +11,7 @@ from relgraph.models import star_sage
 from relgraph.models.numeric import erf, gelu, leaky_relu, softmax
 from relgraph.operators import residual
 from relgraph.operators.layers import _matrix, batch_statistics, conv, cross_entropy, normalise, readout, running_statistics
-from relgraph.operators.star import combined_seed, star_scores
+from relgraph.operators.star import combined_seed, gathered, star_scores
 from relgraph.plans import scoring
 
 
@@ -183,3 +183,16 @@ def test_score_graph_conv_matches_brute_force(spark, small_dir):
             parts.append(np.zeros(96))
         z = p["head.weight"] @ np.max(parts, axis=0) + p["head.bias"]
         assert np.allclose(got[g], z, atol=1e-9), g
+
+
+def test_rows_of_a_graph_are_gathered_and_kept(spark):
+    rows = spark.range(400).select((F.col("id") % 9).cast("string").alias("graph_id"), F.array(F.col("id") * 0.5).alias("x")).repartition(6)
+    placed = gathered(rows).withColumn("task", F.spark_partition_id())
+    assert placed.select("graph_id", "task").distinct().count() == 9
+    assert sorted(placed.select("graph_id", "x").collect()) == sorted(rows.collect())
+
+
+@pytest.mark.parametrize("query", ["predict_classes"])
+def test_loans_gather_narrow_rows_before_their_readout(spark, small_dir, query):
+    plan = getattr(scoring, query)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions [_graph" in plan
