@@ -192,7 +192,7 @@ def test_rows_of_a_graph_are_gathered_and_kept(spark):
     assert sorted(placed.select("graph_id", "x").collect()) == sorted(rows.collect())
 
 
-@pytest.mark.parametrize("query", ["predict_classes", "cross_entropy_accuracy"])
+@pytest.mark.parametrize("query", ["predict_classes", "cross_entropy_accuracy", "score_sage"])
 def test_loans_gather_narrow_rows_before_their_readout(spark, small_dir, query):
     plan = getattr(scoring, query)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "RebalancePartitions [_graph" in plan
