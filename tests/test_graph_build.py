@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from relgraph.functions.hashing import row_key
 from relgraph.operators.graph import number_nodes
 from relgraph.operators.ids import number_keys, number_rows
+from relgraph.plans import graphs
 from relgraph.plans.loans import loan_graph_tables
 from relgraph.sources.tables import Tables
 
@@ -30,3 +31,9 @@ def test_transactions_are_shuffled_whole_once(spark):
     assert sorted(numbered.collect()) == sorted(plain.select("key", "value", "at").collect())
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(key" not in plan and "value" not in "".join(x for x in plan.splitlines() if "Window" in x)
+
+
+def test_events_are_written_without_their_vectors(spark, small_dir):
+    context = graphs._Context(spark, small_dir)
+    assert "features" not in graphs._toy_events(context).columns
+    assert len(graphs._toy_event("drug")(context).first()["x"]) == 28
