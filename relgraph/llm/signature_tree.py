@@ -38,6 +38,7 @@ SAMPLE_ROWS = 20_000
 FREQUENT = 0.0002  # share of the sample
 MAX_FREQUENT = 1 << 18
 BLOCK_ROWS = 4096
+HASHED_BYTES = 1 << 19  # of text at once, which takes some hundred times as much memory
 FANOUT = 8
 _HIGH = np.uint64(1 << 62)
 NO_TOKENS = np.zeros(0, np.uint64)
@@ -68,7 +69,7 @@ def frequent_shingles(df: DataFrame, text: str, words: int) -> np.ndarray:
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", HASHED_BYTES):
                 yield pa.record_batch({"token": np.concatenate([NO_TOKENS, *shingle_sets(part.column(0), words)]).view(np.int64)})
 
     least = max(4, int(FREQUENT * min(total, SAMPLE_ROWS)))
@@ -175,7 +176,7 @@ def _group_links(docs: DataFrame, meetings: DataFrame, words: int, percent: int)
         for group in runs(batches, 3):
             if len(group) < 2:
                 continue
-            sets = [s for batch in group.to_batches() for part in slices(batch, "text") for s in shingle_sets(part.column("text"), words)]
+            sets = [s for batch in group.to_batches() for part in slices(batch, "text", HASHED_BYTES) for s in shingle_sets(part.column("text"), words)]
             order = np.lexsort(([s[0] if len(s) else 0 for s in sets], [len(s) for s in sets]))
             ids, components = (np.asarray(group.column(c))[order] for c in ("id", "component"))
             _, first, place = np.unique(components, return_index=True, return_inverse=True)
@@ -237,7 +238,7 @@ def near_duplicate_components(df: DataFrame, id_col: str = "doc_id", text: str =
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Size, a 128-bit fingerprint and the first shingles of each set, in the fixed order."""
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", HASHED_BYTES):
                 sets = shingle_sets(part.column("text"), words, frequent)
                 sizes = np.array([len(s) for s in sets], np.int64)
                 sums = np.zeros((2, len(sets) + 1), np.uint64)

@@ -263,3 +263,12 @@ def test_empty_tables(spark):
     assert license_scan.license_spans(none).count() == 0
     assert backtracking_bpe.bpe_encode(none, WORD_FILE).count() == 0
     assert language_fusion.identify_languages(none).count() == 0
+
+
+def test_workers_keep_no_larger_hash_tables_than_their_texts_need(monkeypatch):
+    from relgraph.llm import arrays
+
+    monkeypatch.setattr(arrays, "_powers", (np.ones(1, np.uint64), np.ones(1, np.uint64)))
+    data = np.frombuffer(b"ab cd ab " * 50, np.uint8)
+    first, second = arrays.span_hashes(data, np.array([0, 6]), np.array([2, 8]))
+    assert first == second and len(arrays._powers[0]) < 1000
