@@ -126,8 +126,9 @@ def identify_languages(df: DataFrame, text: str = "text", declared: Column | Non
     rows = (rows.withColumn("_text", _text_evidence(models)(F.col(text)))
             .withColumn("_guess", F.when(F.array_max("_text") > 0, _best(F.col("_text"))))
             .withColumns({"_suffix": F.element_at(F.split("_host", r"\."), -1), "_domain": F.substring_index("_host", ".", -2)}))
-    groups = staged(rows.where("_guess is not null").groupBy("_declared", "_host", "_suffix", "_domain", "_guess")
-                    .agg(F.count(F.lit(1)).cast("double").alias("c")), "language-evidence")
+    # Rows without a guess go after the table is written: a condition before that would score each text a second time.
+    groups = staged(rows.groupBy("_declared", "_host", "_suffix", "_domain", "_guess").agg(F.count(F.lit(1)).cast("double").alias("c")),
+                    "language-evidence").where("_guess is not null")
 
     def summed(*by: str) -> DataFrame:
         """How often each language is the best guess of a group's rows."""

@@ -242,6 +242,23 @@ def test_language_from_text_declaration_and_host(spark):
     assert (found[100], found[101], found[102], found[103], found[104]) == ("de", "und", "und", "und", "en")
 
 
+def test_the_evidence_of_each_text_is_scored_once(spark, monkeypatch):
+    """A second scoring in the same task also starts a second Python worker, which stays."""
+    from pyspark.sql import functions as F
+
+    plans, written = [], language_fusion.staged
+
+    def staged(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return written(df, name)
+
+    monkeypatch.setattr(language_fusion, "staged", staged)
+    rows = [(i, "the cat and the dog" if i % 2 else "der Hund und die Katze", "en" if i % 2 else "de", "a.org") for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, host string")
+    language_fusion.identify_languages(df, "text", F.col("lang"), F.col("host"))
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1]
+
+
 def test_every_declared_language_has_a_model(spark):
     """Languages of made-up words; the last ones are declared least often."""
     from pyspark.sql import functions as F
