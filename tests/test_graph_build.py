@@ -37,3 +37,19 @@ def test_events_are_written_without_their_vectors(spark, small_dir):
     context = graphs._Context(spark, small_dir)
     assert "features" not in graphs._toy_events(context).columns
     assert len(graphs._toy_event("drug")(context).first()["x"]) == 28
+
+
+def test_loans_meet_their_transactions_vectors_once(spark, tmp_path):
+    """Readers of the neighbour rows scan a table; none joins the edges with all transactions again."""
+    from datetime import date
+
+    from relgraph.plans.scoring import loan_inputs
+    from relgraph.sources.tables import SCHEMAS
+
+    tables = {"loans": [(1, 10, date(2020, 1, 1), 100.0, 12, 9.0, "A"), (2, 20, date(2020, 1, 1), 50.0, 24, 3.0, "C")],
+              "bank_trans": [(i, 10 * (i % 3), date(2019 + i % 2, 6, 1), "in", None, 5.0 * i, 7.0, None) for i in range(12)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = loan_inputs(spark, str(tmp_path))[1]["trans"]
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.graph_id for r in rows.collect()) == [1, 1, 2, 2]
